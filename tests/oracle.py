@@ -27,7 +27,7 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
