@@ -18,6 +18,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _unescape(spark: SparkSession, name: str) -> str:
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(name)
+
+
 def stored_partitions(spark: SparkSession, path: str, columns) -> list[tuple[str, ...]]:
     """Values of the ``col=value`` partition folders present under ``path``.
 
@@ -34,7 +41,8 @@ def stored_partitions(spark: SparkSession, path: str, columns) -> list[tuple[str
             for st in fs.listStatus(p):
                 name = st.getPath().getName()
                 if st.isDirectory() and name.startswith(f"{col}="):
-                    nxt.append(((*vals, name.split("=", 1)[1]), st.getPath()))
+                    raw = name.split("=", 1)[1]
+                    nxt.append(((*vals, _unescape(spark, raw)), st.getPath()))
         found = nxt
     return [v for v, _ in found]
 
@@ -62,7 +70,8 @@ def append_missing_partitions(spark: SparkSession, df: DataFrame, path: str, par
     if have:
         schema = ", ".join(f"{c} string" for c in cols)
         stored = spark.createDataFrame(have, schema)
-        keyed = df.select("*", *[F.col(c).cast("string").alias(f"_k_{c}") for c in cols])
+        keyed = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)).alias(f"_k_{c}")
+                                 for c in cols])
         stored = stored.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
         want = keyed.join(F.broadcast(stored), [f"_k_{c}" for c in cols], "left_anti").drop(
             *[f"_k_{c}" for c in cols])
