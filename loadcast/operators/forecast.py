@@ -216,3 +216,95 @@ def sample_draws(forecasts: DataFrame, n: int, token_values: list[float], temper
     values = F.array(*[F.lit(float(v)) for v in token_values])
     value = F.when(F.col("mu").isNotNull(), normal).when(lg.isNotNull(), F.get(values, picked))
     return base.select(*key, F.col("draw").cast("int").alias("draw"), value.alias("value"))
+
+
+def persistence_from_windows(windows: DataFrame, keys=("building_id",)) -> DataFrame:
+    """The three persistence models computed from window arrays (for windows that cross gaps).
+
+    Same forecasts as ``persistence_models``: context position ``144 + step`` (one day back),
+    ``step`` (one week back) and the Gaussian of positions ``step + 24k``.
+    """
+    steps = windows.select(*keys, "origin_ts", "context", F.posexplode("target").alias("step", "y"))
+    c = F.col("context")
+    frame = steps.select(*keys, "origin_ts", F.col("step").cast("int").alias("step"), "y",
+                         *[F.get(c, F.col("step") + (WEEK - k)).alias(f"lag_{k}") for k in range(DAY, WEEK + 1, DAY)])
+    return persistence_models(frame, keys)
+
+
+def fine_tune_per_series(windows: DataFrame, start: np.ndarray, key: str = "building_id", epochs: int = 50,
+                         patience: int = 2, shrink: float = 1.0) -> DataFrame:
+    """Per series, tunes a copy of the pooled linear map on its own training windows.
+
+    Gradient descent on the mean squared error plus ``shrink * ||B - B0||^2`` (pulling toward the
+    starting weights), with a step size from the curvature of the series' own data. Training
+    stops once the validation loss has not improved for ``patience`` epochs and the best weights
+    are kept. Each group holds one building's windows, which the calendar bounds (a few hundred).
+    Returns the test forecasts ``key, origin_ts, step, y, y_hat``.
+    """
+    b0 = np.asarray(start, dtype=np.float64)
+    h = b0.shape[1]
+    key_type = dict(windows.dtypes)[key]
+
+    def tune(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = {s: pdf[pdf["split"] == s] for s in ("train", "validation", "test")}
+        test = parts["test"]
+        if len(test) == 0:
+            return pd.DataFrame(columns=[key, "origin_ts", "step", "y", "y_hat"])
+
+        def xy(d):
+            if len(d) == 0:
+                return np.zeros((0, b0.shape[0])), np.zeros((0, h))
+            return np.hstack([np.ones((len(d), 1)), _stack(d["context"])]), _stack(d["target"])
+
+        xt, yt = xy(parts["train"])
+        xv, yv = xy(parts["validation"])
+        b = b0.copy()
+        if len(xt):
+            curv = np.linalg.eigvalsh(xt.T @ xt / len(xt)).max() + shrink
+            lr = 1.0 / max(curv, 1e-12)
+            best, best_loss, bad = b.copy(), np.inf, 0
+            for _ in range(epochs):
+                grad = xt.T @ (xt @ b - yt) / len(xt) + shrink * (b - b0)
+                b = b - lr * grad
+                loss = float(((xv @ b - yv) ** 2).mean()) if len(xv) else float(((xt @ b - yt) ** 2).mean())
+                if loss < best_loss - 1e-12:
+                    best, best_loss, bad = b.copy(), loss, 0
+                else:
+                    bad += 1
+                    if bad > patience:
+                        break
+            b = best
+        x, y = xy(test)
+        yh = x @ b
+        return pd.DataFrame({key: np.repeat(test[key].to_numpy(), h), "origin_ts": np.repeat(test["origin_ts"].to_numpy(), h),
+                             "step": np.tile(np.arange(h, dtype=np.int32), len(test)), "y": y.ravel(), "y_hat": yh.ravel()})
+
+    schema = f"{key} {key_type}, origin_ts timestamp_ntz, step int, y double, y_hat double"
+    return windows.select(key, "split", "origin_ts", "context", "target").groupBy(key).applyInPandas(tune, schema)
+
+
+def predict_with(windows: DataFrame, predictor, keys=("building_id",), horizon: int = 24) -> DataFrame:
+    """Runs a user's model over every window; the model never sees the target.
+
+    ``predictor`` maps a pandas frame with the key columns, ``origin_ts`` and ``context`` (one
+    array per row) to an array of shape ``(rows, horizon)``. It is called once per Arrow batch,
+    inside the executors; the targets are attached after the call for scoring.
+    """
+    key_cols = list(keys)
+
+    def apply(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            visible = pdf[key_cols + ["origin_ts", "context"]]
+            yh = np.asarray(predictor(visible), dtype=np.float64).reshape(len(pdf), horizon)
+            out = {k: np.repeat(pdf[k].to_numpy(), horizon) for k in key_cols + ["origin_ts"]}
+            out["step"] = np.tile(np.arange(horizon, dtype=np.int32), len(pdf))
+            out["y"] = _stack(pdf["target"]).ravel()
+            out["y_hat"] = yh.ravel()
+            yield pd.DataFrame(out)
+
+    types = dict(windows.dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in key_cols] +
+                       ["origin_ts timestamp_ntz", "step int", "y double", "y_hat double"])
+    return windows.select(*key_cols, "origin_ts", "context", "target").mapInPandas(apply, schema)

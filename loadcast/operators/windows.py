@@ -29,6 +29,13 @@ def segment_arrays(df: DataFrame, keys=SEGMENT, order: str = "hour", values=("lo
     return df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(order, *values))).alias("_s"))
 
 
+def _field(name: str):
+    """Lambda picking one struct field, for ``F.transform``."""
+    def pick(x):
+        return x[name]
+    return pick
+
+
 def sliding_windows(df: DataFrame, keys=SEGMENT, order: str = "hour", value: str = "load",
                     context: int = CONTEXT, horizon: int = HORIZON, stride: int = STRIDE,
                     extra=()) -> DataFrame:
@@ -50,7 +57,7 @@ def sliding_windows(df: DataFrame, keys=SEGMENT, order: str = "hour", value: str
             F.transform(tgt, lambda x: x[value]).alias("target")]
     for e in extra:
         cols.append(F.transform(F.slice("_s", origin - context + 1, F.lit(context + horizon)),
-                                lambda x, e=e: x[e]).alias(e))
+                                _field(e)).alias(e))
     return seg.select(*keys, F.get("_s", origin)[order].alias("origin_ts"), *cols)
 
 
