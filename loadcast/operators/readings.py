@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ONE_MICROSECOND = F.expr("INTERVAL 1 MICROSECOND")
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _interval(text: str) -> Column:
+    return F.expr(f"INTERVAL {text}")
 
 
 def current_readings(readings: DataFrame, keys=("building_id", "ts"), order: str = "loaded_at",
@@ -35,9 +36,9 @@ def hour_label(ts: Column, interval_ending: Column | bool) -> Column:
     ``h + 1h``. A single tumbling ``window`` keeps ``timestamp_ntz`` and is time-zone free.
     """
     flag = interval_ending if isinstance(interval_ending, Column) else F.lit(interval_ending)
-    shifted = F.when(flag, ts - ONE_MICROSECOND).otherwise(ts)
+    shifted = F.when(flag, ts - _interval("1 MICROSECOND")).otherwise(ts)
     start = F.window(shifted, "1 hour").start
-    return F.when(flag, start).otherwise(start + ONE_HOUR)
+    return F.when(flag, start).otherwise(start + _interval("1 HOUR"))
 
 
 def simulated_flags(catalog: DataFrame) -> DataFrame:

@@ -101,3 +101,11 @@ def derive_humidity(weather: DataFrame) -> DataFrame:
 def area_mean_weather(grid: DataFrame, boxes: DataFrame) -> DataFrame:
     """Unweighted hourly mean temperature of the grid cells inside each site's box."""
     return wx.area_mean_weather(grid, boxes).select("site", "ts", "temperature", "cells")
+
+
+def join_site_weather(series: DataFrame, catalog: DataFrame, site_weather: DataFrame) -> DataFrame:
+    """Site weather left-joined to each real meter hour of that site by timestamp."""
+    sites = catalog.filter(F.col("site").isNotNull()).select("building_id", "site")
+    wx_ = site_weather.select("site", F.col("ts").alias("hour"), "temperature")
+    return series.join(sites, "building_id").join(wx_, ["site", "hour"], "left").select(
+        "building_id", "site", "hour", "load", "temperature")
