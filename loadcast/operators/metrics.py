@@ -194,3 +194,53 @@ def long_report(wide: DataFrame, keys, metrics, step_col: Column | None = None)
     """Unpivot metric columns to ``metric, value`` rows (nulls kept), adding ``step``."""
     base = wide.select(*keys, (step_col if step_col is not None else F.col("step")).alias("step"), *metrics)
     return base.unpivot([*keys, "step"], list(metrics), "metric", "value")
+
+
+def score_state(forecasts: DataFrame, token_values: list[float] | None = None,
+                by=("model", "building_id", "step")) -> DataFrame:
+    """Every per-group sum the reports need, in one pass over the forecasts.
+
+    Point sums count rows with both values; ``crps_sum``/``crps_n`` rows with a Gaussian
+    (sigma > 0); ``rps_sum``/``rps_n`` rows with logits and a true token (``y_token``), when a
+    codebook is given. Overall, per-step and per-type reports all derive from this small table.
+    """
+    y, yh = F.col("y"), F.col("y_hat")
+    ok = y.isNotNull() & yh.isNotNull()
+    e = y - yh
+    g_ok = y.isNotNull() & F.col("mu").isNotNull() & (F.col("sigma") > 0)
+    crps = F.expr(gaussian_crps_sql("y", "mu", "sigma"))
+    aggs = [F.count(F.when(ok, 1)).alias("n"), F.sum(F.when(ok, y)).alias("sum_y"), F.sum(F.when(ok, e)).alias("sum_e"),
+            F.sum(F.when(ok, F.abs(e))).alias("sum_abs_e"), F.sum(F.when(ok, e * e)).alias("sum_e2"),
+            F.sum(F.when(g_ok, crps)).alias("crps_sum"), F.count(F.when(g_ok, 1)).alias("crps_n")]
+    if token_values is not None:
+        r_ok = F.col("logits").isNotNull() & F.col("y_token").isNotNull()
+        aggs += [F.sum(F.when(r_ok, rps_expr(F.col("logits"), F.col("y_token"), token_values))).alias("rps_sum"),
+                 F.count(F.when(r_ok, 1)).alias("rps_n")]
+    return forecasts.groupBy(*by).agg(*aggs)
+
+
+SCORE_SUMS = STATE_SUMS + ("crps_sum", "crps_n", "rps_sum", "rps_n")
+
+
+def rollup_scores(state: DataFrame, by) -> DataFrame:
+    """``score_state`` sums re-aggregated to a coarser grouping."""
+    return state.groupBy(*by).agg(*[F.sum(c).alias(c) for c in SCORE_SUMS if c in state.columns])
+
+
+def report_rows(state: DataFrame, keys=("model", "building_id")) -> DataFrame:
+    """Long rows ``keys, metric, step, value`` from ``score_state``.
+
+    Normalized metrics overall (``step`` null) and per step (over the all-steps mean), and the
+    mean CRPS / RPS per step where present.
+    """
+    keys = list(keys)
+    overall = finalize_normalized(rollup_scores(state, keys))
+    mean_all = overall.select(*keys, (F.col("sum_y") / F.col("n")).alias("_mean_all"))
+    per_step = finalize_normalized(state.join(mean_all, keys), "_mean_all")
+    rows = (long_report(overall, keys, NORMALIZED, F.lit(None).cast("int"))
+            .unionByName(long_report(per_step, keys, NORMALIZED)))
+    for rule in ("crps", "rps"):
+        if f"{rule}_sum" in state.columns:
+            rows = rows.unionByName(state.filter(F.col(f"{rule}_n") > 0).select(
+                *keys, "step", F.lit(rule).alias("metric"), (F.col(f"{rule}_sum") / F.col(f"{rule}_n")).alias("value")))
+    return rows

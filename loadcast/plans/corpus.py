@@ -16,7 +16,7 @@ from loadcast.operators import splits as sp
 from loadcast.operators import weather as wx
 from loadcast.plans.cleaning import HOURLY_SERIES_CTE
 from loadcast.session import work_path
-from loadcast.sources.sinks import append_missing_partitions, path_exists, save_params
+from loadcast.sources.sinks import append_partitions, path_exists, save_params, unstored
 from loadcast.sources.tables import Tables
 
 CORPUS_PARTITIONS = ("dataset", "census_region", "puma_id")
@@ -38,12 +38,17 @@ def simulated_buildings(spark: SparkSession, root: str) -> DataFrame:
     return cat.join(regions, "puma_id", "left")
 
 
-def corpus_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly energy of every simulated building on a full grid from its first to last hour, gaps 0."""
+def corpus_rows(spark: SparkSession, root: str, buildings: DataFrame | None = None) -> DataFrame:
+    """Hourly energy of simulated buildings on a full grid from first to last hour, gaps 0.
+
+    ``buildings`` (default: all simulated ones) restricts the readings before anything shuffles.
+    """
     t = Tables(spark, root)
-    hourly = rd.hourly_energy(t.meter_readings, t.building_catalog)
+    chosen = buildings if buildings is not None else simulated_buildings(spark, root)
+    readings = t.meter_readings.join(chosen.select("building_id"), "building_id", "left_semi")
+    hourly = rd.hourly_energy(readings, t.building_catalog)
     grid = sr.fill_zero(sr.regularize(hourly, keys=("building_id",), value="energy_kwh"), "energy_kwh")
-    return grid.join(simulated_buildings(spark, root), "building_id").select(*CORPUS_COLS)
+    return grid.join(chosen, "building_id").select(*CORPUS_COLS)
 
 
 def hourly_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +63,9 @@ def build_hourly_corpus(spark: SparkSession, root: str) -> DataFrame:
     never duplicates an area; the stored corpus is returned.
     """
     path = work_path(spark, "hourly_corpus", root)
-    append_missing_partitions(spark, corpus_rows(spark, root), path, CORPUS_PARTITIONS)
+    todo = unstored(spark, simulated_buildings(spark, root), path, CORPUS_PARTITIONS)
+    if todo.limit(1).count():
+        append_partitions(corpus_rows(spark, root, todo), path, CORPUS_PARTITIONS)
     return spark.read.schema(CORPUS_SCHEMA).parquet(path).select(*CORPUS_COLS)
 
 

@@ -25,26 +25,24 @@ REPORT_COLS = ("model", "dataset", "building_id", "building_type", "metric", "va
 RESULT_PARTITIONS = ("experiment", "model", "dataset")
 
 
-def per_building_scores(forecasts: DataFrame, catalog: DataFrame) -> DataFrame:
+def per_building_scores(forecasts: DataFrame, catalog: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Per model and building: cvrmse, nmae, nmbe over all steps, and crps where a Gaussian is stored."""
     keys = ("model", "building_id")
-    state = mt.metric_state(forecasts, (*keys, "step"))
-    overall = mt.finalize_normalized(mt.rollup_state(state, keys))
+    st = mt.rollup_scores(state if state is not None else mt.score_state(forecasts), keys)
+    overall = mt.finalize_normalized(st)
     rows = overall.select(*keys, *mt.NORMALIZED).unpivot(list(keys), list(mt.NORMALIZED), "metric", "value")
-    crps = mt.gaussian_crps(forecasts, keys).select(*keys, F.lit("crps").alias("metric"), F.col("crps").alias("value"))
+    crps = st.filter(F.col("crps_n") > 0).select(*keys, F.lit("crps").alias("metric"),
+                                                 (F.col("crps_sum") / F.col("crps_n")).alias("value"))
     meta = catalog.select("building_id", "dataset", "building_type")
     return rows.unionByName(crps).join(meta, "building_id", "left").select(*REPORT_COLS)
 
 
-def per_step_scores(forecasts: DataFrame) -> DataFrame:
+def per_step_scores(forecasts: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Per model, building and step: ``cvrmse_<step>`` and friends, plus ``crps_<step>``."""
-    keys = ("model", "building_id")
-    by_step = mt.metrics_by_step(forecasts, keys)
-    rows = by_step.select(*keys, "step", *mt.NORMALIZED).unpivot([*keys, "step"], list(mt.NORMALIZED), "metric", "value")
-    crps = mt.gaussian_crps(forecasts).select(*keys, "step", F.lit("crps").alias("metric"), F.col("crps").alias("value"))
-    both = rows.unionByName(crps)
+    st = state if state is not None else mt.score_state(forecasts)
+    rows = mt.report_rows(st).filter(F.col("step").isNotNull())
     kind = F.when(F.col("metric") == "crps", "scoring_rule").otherwise("hour_of_day")
-    return both.select(*keys, F.concat_ws("_", "metric", F.col("step").cast("string")).alias("metric"),
+    return rows.select("model", "building_id", F.concat_ws("_", "metric", F.col("step").cast("string")).alias("metric"),
                        kind.alias("metric_type"), "value")
 
 
@@ -81,9 +79,9 @@ def zero_shot_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     path = work_path(spark, "results", root)
-    checkpoint = zero_shot_forecasts(spark, root).checkpoint()
-    per_building = per_building_scores(checkpoint, t.building_catalog)
-    store_results(spark, per_building, per_step_scores(checkpoint), t.building_catalog, "zero_shot", path)
+    state = mt.score_state(zero_shot_forecasts(spark, root)).checkpoint()
+    per_building = per_building_scores(None, t.building_catalog, state)
+    store_results(spark, per_building, per_step_scores(None, state), t.building_catalog, "zero_shot", path)
     board = leaderboard_from(spark, path, t.out_of_range_list)
     board.write.mode("overwrite").parquet(work_path(spark, "leaderboard", root))
     return per_building
@@ -145,9 +143,9 @@ def transfer_forecasts(spark: SparkSession, root: str, fine_tune: bool = True, r
 def transfer_evaluation(spark: SparkSession, root: str, fine_tune: bool = True) -> DataFrame:
     """Per-building scores of the transfer backtest; results stored like the zero-shot ones."""
     t = Tables(spark, root)
-    f = transfer_forecasts(spark, root, fine_tune).checkpoint()
-    per_building = per_building_scores(f, t.building_catalog)
-    store_results(spark, per_building, per_step_scores(f), t.building_catalog, "transfer",
+    state = mt.score_state(transfer_forecasts(spark, root, fine_tune)).checkpoint()
+    per_building = per_building_scores(None, t.building_catalog, state)
+    store_results(spark, per_building, per_step_scores(None, state), t.building_catalog, "transfer",
                   work_path(spark, "results", root))
     return per_building
 

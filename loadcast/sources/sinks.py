@@ -64,27 +64,34 @@ def write_partitions(df: DataFrame, path: str, partition_by, mode: str = "overwr
        .partitionBy(*cols).parquet(path))
 
 
-def append_missing_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by) -> int:
-    """Appends only the partitions of ``df`` not stored yet under ``path``; returns how many.
+def unstored(spark: SparkSession, df: DataFrame, path: str, partition_by) -> DataFrame:
+    """Rows of ``df`` whose partition (by ``partition_by``) is not stored under ``path`` yet.
 
-    Rerunning after a stop therefore neither rewrites nor duplicates partitions already stored.
-    The missing set is decided from the (small) list of partition keys, not by reading the data.
+    Decided from the (small) list of stored partition folders, never by reading stored data.
     """
     cols = list(partition_by)
     have = stored_partitions(spark, path, cols)
-    want = df
-    if have:
-        schema = ", ".join(f"{c} string" for c in cols)
-        stored = spark.createDataFrame(have, schema)
-        keyed = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)).alias(f"_k_{c}")
-                                 for c in cols])
-        stored = stored.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-        want = keyed.join(F.broadcast(stored), [f"_k_{c}" for c in cols], "left_anti").drop(
-            *[f"_k_{c}" for c in cols])
-    todo = want.select(*cols).distinct().count()
-    if todo:
-        want.repartition(*cols).write.mode("append").partitionBy(*cols).parquet(path)
-    return todo
+    if not have:
+        return df
+    stored = spark.createDataFrame(have, ", ".join(f"_k_{c} string" for c in cols))
+    keyed = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)).alias(f"_k_{c}")
+                             for c in cols])
+    return keyed.join(F.broadcast(stored), [f"_k_{c}" for c in cols], "left_anti").drop(*[f"_k_{c}" for c in cols])
+
+
+def append_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Appends ``df`` as new partition folders, rows clustered so each task writes few files."""
+    cols = list(partition_by)
+    df.repartition(*cols).write.mode("append").partitionBy(*cols).parquet(path)
+
+
+def append_missing_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by) -> bool:
+    """Appends only the partitions of ``df`` not stored yet; a rerun never rewrites or doubles one."""
+    todo = unstored(spark, df, path, partition_by)
+    if not todo.limit(1).count():
+        return False
+    append_partitions(todo, path, partition_by)
+    return True
 
 
 def save_params(df: DataFrame, path: str) -> None:
