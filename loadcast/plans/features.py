@@ -120,24 +120,29 @@ SELECT h.building_id, h.hour, b.building_type,
 FROM hourly h LEFT JOIN building_catalog b USING (building_id)"""
 
 
-# Building ids pivoted by the ``to_wide`` job.
-WIDE_BUILDINGS = (100015, 100025, 100028, 100086)
+# Dataset whose buildings the ``to_wide`` job pivots.
+WIDE_DATASET = "metro_homes"
 
 
-def to_wide(spark: SparkSession, root: str, building_ids=WIDE_BUILDINGS) -> DataFrame:
-    """Hourly load of the listed buildings, one column per building (named by id), absent cells 0.
+def to_wide(spark: SparkSession, root: str, building_ids=None, dataset: str = WIDE_DATASET) -> DataFrame:
+    """Hourly load of one dataset's buildings, one column per building (named by id), absent cells 0.
 
-    The id list is given, so the pivot needs no pass to discover its columns.
+    The ids are the parameter (by default every building of ``dataset``, read from the catalog),
+    so the pivot is told its columns and needs no pass to discover them.
     """
-    ids = [int(b) for b in building_ids]
+    if building_ids is None:
+        cat = Tables(spark, root).building_catalog
+        building_ids = [r[0] for r in cat.filter(F.col("dataset") == dataset).select("building_id").orderBy("building_id").collect()]
+    ids = sorted(int(b) for b in building_ids)
     rows = _filled(spark, root).filter(F.col("building_id").isin(ids))
     wide = rows.groupBy("hour").pivot("building_id", ids).agg(F.first("load"))
     return wide.select("hour", *[F.coalesce(F.col(str(b)), F.lit(0.0)).alias(str(b)) for b in ids])
 
 
-TO_WIDE_SQL = "WITH " + GRID_SERIES_CTE + "\nSELECT hour, " + ", ".join(
-    f"coalesce(max(load) FILTER (WHERE building_id = {b}), 0.0) AS \"{b}\"" for b in WIDE_BUILDINGS
-) + f"\nFROM filled WHERE building_id IN ({', '.join(str(b) for b in WIDE_BUILDINGS)}) GROUP BY hour"
+TO_WIDE_SQL = "WITH " + GRID_SERIES_CTE + f""",
+wd AS (SELECT f.hour, f.building_id, f.load FROM filled f JOIN building_catalog b USING (building_id)
+       WHERE b.dataset = '{WIDE_DATASET}')
+SELECT hour, coalesce(COLUMNS(* EXCLUDE (hour)), 0.0) FROM (PIVOT wd ON building_id USING first(load) GROUP BY hour)"""
 
 
 def concat_years(spark: SparkSession, root: str) -> DataFrame:
