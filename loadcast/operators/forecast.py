@@ -200,17 +200,20 @@ def sample_draws(forecasts: DataFrame, n: int, token_values: list[float], temper
     partitioning or on which executor runs the task.
     """
     ids = [F.col(k) for k in key]
-    base = forecasts.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    lg = F.col("logits")
+    prepared = forecasts.withColumn("_lm", F.array_max(lg) / temperature)
+    prepared = prepared.withColumn("_lz", F.aggregate(lg, F.lit(0.0), lambda a, x: a + F.exp(x / temperature - F.col("_lm"))))
+    base = prepared.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     u1 = _uniform(seed, [*ids, F.col("draw")], "a")
     u2 = _uniform(seed, [*ids, F.col("draw")], "b")
-    normal = F.col("mu") + F.col("sigma") * F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * np.pi * u2)
-    lg = F.col("logits")
-    m, z = softmax_denominator(lg, temperature)
+    base = base.withColumn("_u1", u1).withColumn("_u2", u2)
+    normal = F.col("mu") + F.col("sigma") * F.sqrt(-2.0 * F.log("_u1")) * F.cos(2.0 * np.pi * F.col("_u2"))
+    m, z, u = F.col("_lm"), F.col("_lz"), F.col("_u1")
     # inverse CDF: the first token whose cumulative probability reaches u
     picked = F.aggregate(
         lg, F.struct(F.lit(0.0).alias("c"), F.lit(0).alias("k")),
         lambda acc, x: F.struct((acc["c"] + F.exp(x / temperature - m) / z).alias("c"),
-                                (acc["k"] + F.when(acc["c"] + F.exp(x / temperature - m) / z < u1, 1)
+                                (acc["k"] + F.when(acc["c"] + F.exp(x / temperature - m) / z < u, 1)
                                  .otherwise(0)).alias("k")),
         lambda acc: F.least(acc["k"], F.size(lg) - 1))
     values = F.array(*[F.lit(float(v)) for v in token_values])

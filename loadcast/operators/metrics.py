@@ -106,14 +106,25 @@ def bin_weights(token_values: list[float]) -> list[float]:
     return w
 
 
+def with_softmax_terms(df: DataFrame, logits: str = "logits", scale: float = 1.0) -> DataFrame:
+    """Adds ``_lm`` (largest scaled logit) and ``_lz`` (softmax denominator) as columns.
+
+    Computed once per row, so lambdas over the logits can read them without recomputing them
+    for every element.
+    """
+    lg = F.col(logits)
+    out = df.withColumn("_lm", F.array_max(lg) / scale)
+    return out.withColumn("_lz", F.aggregate(lg, F.lit(0.0), lambda a, x: a + F.exp(x / scale - F.col("_lm"))))
+
+
 def rps_expr(logits: Column, true_token: Column, token_values: list[float]) -> Column:
     """Ranked probability score of one row: sum_k w[k] * (P[k] - 1{k >= true})^2.
 
-    P is the cumulative softmax; one pass over the logits with a running sum, JVM-side.
+    P is the cumulative softmax; one pass over the logits with a running sum, JVM-side. Needs the
+    ``with_softmax_terms`` columns.
     """
     w = F.array(*[F.lit(float(x)) for x in bin_weights(token_values)])
-    m = F.array_max(logits)
-    z = F.aggregate(logits, F.lit(0.0), lambda a, x: a + F.exp(x - m))
+    m, z = F.col("_lm"), F.col("_lz")
 
     def step(acc, x):
         cum = acc["s"] + F.exp(x - m) / z
@@ -140,7 +151,7 @@ def gaussian_nll_expr(y: Column, mu: Column, sigma: Column) -> Column:
 
 def categorical_rps(tokenized: DataFrame, token_values: list[float], by=("model", "building_id", "step")) -> DataFrame:
     """Mean RPS per group; ``tokenized`` carries ``logits`` and the true token in ``y_token``."""
-    ok = tokenized.filter(F.col("logits").isNotNull() & F.col("y_token").isNotNull())
+    ok = with_softmax_terms(tokenized.filter(F.col("logits").isNotNull() & F.col("y_token").isNotNull()))
     return ok.groupBy(*by).agg(F.avg(rps_expr(F.col("logits"), F.col("y_token"), token_values)).alias("rps"))
 
 
@@ -216,7 +227,8 @@ def score_state(forecasts: DataFrame, token_values: list[float] | None = None,
         r_ok = F.col("logits").isNotNull() & F.col("y_token").isNotNull()
         aggs += [F.sum(F.when(r_ok, rps_expr(F.col("logits"), F.col("y_token"), token_values))).alias("rps_sum"),
                  F.count(F.when(r_ok, 1)).alias("rps_n")]
-    return forecasts.groupBy(*by).agg(*aggs)
+    source = with_softmax_terms(forecasts) if token_values is not None else forecasts
+    return source.groupBy(*by).agg(*aggs)
 
 
 SCORE_SUMS = STATE_SUMS + ("crps_sum", "crps_n", "rps_sum", "rps_n")

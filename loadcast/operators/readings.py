@@ -13,10 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Sums of readings run in decimal: exact for decimally stated readings and independent of the
+# order rows meet in a partition, so hourly values (and ties between them) do not depend on the
+# task layout.
+EXACT = "decimal(38,12)"
+
+
 def _interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
 
+def exact_sum(col: Column) -> Column:
+    return F.sum(col.cast(EXACT)).cast("double")
+
+
+def exact_mean(col: Column) -> Column:
+    return F.sum(col.cast(EXACT)).cast("double") / F.count(col)
+
+
 def current_readings(readings: DataFrame, keys=("building_id", "ts"), order: str = "loaded_at",
                      values=("energy_kwh",)) -> DataFrame:
     """One row per ``keys``: the values of the row with the greatest ``order``.
@@ -59,14 +73,14 @@ def hourly_energy(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     reading produce no row.
     """
     sim = _labelled(readings, catalog).filter("simulated")
-    return sim.groupBy("building_id", "hour").agg(F.sum("energy_kwh").alias("energy_kwh"))
+    return sim.groupBy("building_id", "hour").agg(exact_sum(F.col("energy_kwh")).alias("energy_kwh"))
 
 
 def hourly_mean(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Real meters: mean of the current non-null readings of each hour, labelled by hour end."""
     real = _labelled(readings, catalog).filter(~F.col("simulated"))
     return real.groupBy("building_id", "hour").agg(
-        F.avg("energy_kwh").alias("load"), F.count("energy_kwh").alias("n"))
+        exact_mean(F.col("energy_kwh")).alias("load"), F.count("energy_kwh").alias("n"))
 
 
 def hourly_load(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -77,6 +91,6 @@ def hourly_load(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     lab = _labelled(readings, catalog)
     return (lab.groupBy("building_id", "simulated", "hour")
-            .agg(F.sum("energy_kwh").alias("_sum"), F.avg("energy_kwh").alias("_avg"))
+            .agg(exact_sum(F.col("energy_kwh")).alias("_sum"), exact_mean(F.col("energy_kwh")).alias("_avg"))
             .select("building_id", F.year("hour").alias("year"), "hour",
                     F.when(F.col("simulated"), F.col("_sum")).otherwise(F.col("_avg")).alias("load")))

@@ -50,7 +50,8 @@ lab AS (
   FROM cur c JOIN building_catalog b USING (building_id)),
 hourly AS (
   SELECT building_id, CAST(year(hour) AS INTEGER) AS year, hour,
-         CASE WHEN simulated THEN sum(energy_kwh) ELSE avg(energy_kwh) END AS load,
+         CASE WHEN simulated THEN sum(CAST(energy_kwh AS DECIMAL(38, 12)))::DOUBLE
+              ELSE sum(CAST(energy_kwh AS DECIMAL(38, 12)))::DOUBLE / count(energy_kwh) END AS load,
          count(energy_kwh) AS n, simulated
   FROM lab GROUP BY building_id, simulated, hour)"""
 
