@@ -74,14 +74,19 @@ def attach_metadata(df: DataFrame, catalog: DataFrame) -> DataFrame:
 def attach_centroid(buildings: DataFrame, centroids: DataFrame, centre: dict, scale: dict) -> DataFrame:
     """Normalized area centroid per building; a building whose area has no centroid fails the job.
 
+    A building with no area at all (null ``puma_id``) gets null coordinates.
+
     ``centre`` and ``scale`` map ``latitude``/``longitude`` to the fitted values. The failure is
     raised by ``raise_error`` inside the plan, so it happens on the executors when the row is met.
     """
     c = F.broadcast(centroids.select("puma_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
                                      F.lit(True).alias("_found")))
     j = buildings.join(c, "puma_id", "left")
-    missing = F.raise_error(F.concat(F.lit("no centroid for area "), F.coalesce(F.col("puma_id"), F.lit("NULL"))))
+    missing = F.raise_error(F.concat(F.lit("no centroid for area "), F.col("puma_id")))
     ok = F.col("_found").isNotNull()
-    lat = F.when(ok, (F.col("_lat") - centre["latitude"]) / scale["latitude"]).otherwise(missing.cast("double"))
-    lon = F.when(ok, (F.col("_lon") - centre["longitude"]) / scale["longitude"]).otherwise(missing.cast("double"))
+    no_area = F.col("puma_id").isNull()
+    lat = (F.when(ok, (F.col("_lat") - centre["latitude"]) / scale["latitude"])
+           .when(no_area, F.lit(None).cast("double")).otherwise(missing.cast("double")))
+    lon = (F.when(ok, (F.col("_lon") - centre["longitude"]) / scale["longitude"])
+           .when(no_area, F.lit(None).cast("double")).otherwise(missing.cast("double")))
     return j.withColumn("lat_z", lat).withColumn("lon_z", lon).drop("_lat", "_lon", "_found")

@@ -246,9 +246,9 @@ def report_rows(state: DataFrame, keys=("model", "building_id")) -> DataFrame:
     mean CRPS / RPS per step where present.
     """
     keys = list(keys)
-    overall = finalize_normalized(rollup_scores(state, keys))
+    overall = finalize_normalized(rollup_scores(state, keys)).filter(F.col("n") > 0)
     mean_all = overall.select(*keys, (F.col("sum_y") / F.col("n")).alias("_mean_all"))
-    per_step = finalize_normalized(state.join(mean_all, keys), "_mean_all")
+    per_step = finalize_normalized(state.filter(F.col("n") > 0).join(mean_all, keys), "_mean_all")
     rows = (long_report(overall, keys, NORMALIZED, F.lit(None).cast("int"))
             .unionByName(long_report(per_step, keys, NORMALIZED)))
     for rule in ("crps", "rps"):

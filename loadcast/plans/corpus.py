@@ -303,7 +303,7 @@ def attach_centroid(spark: SparkSession, root: str) -> DataFrame:
 
 ATTACH_CENTROID_SQL = "WITH " + LATLON_CTE + """
 SELECT b.building_id, b.puma_id, (p.latitude - f.lat_c) / f.lat_s AS lat_z, (p.longitude - f.lon_c) / f.lon_s AS lon_z
-FROM building_catalog b JOIN puma_centroids p ON p.puma_id = b.puma_id, fit f
+FROM building_catalog b LEFT JOIN puma_centroids p ON p.puma_id = b.puma_id, fit f
 WHERE starts_with(b.dataset, 'sim_')"""
 
 

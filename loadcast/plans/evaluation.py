@@ -29,7 +29,7 @@ def per_building_scores(forecasts: DataFrame, catalog: DataFrame, state: DataFra
     """Per model and building: cvrmse, nmae, nmbe over all steps, and crps where a Gaussian is stored."""
     keys = ("model", "building_id")
     st = mt.rollup_scores(state if state is not None else mt.score_state(forecasts), keys)
-    overall = mt.finalize_normalized(st)
+    overall = mt.finalize_normalized(st).filter(F.col("n") > 0)
     rows = overall.select(*keys, *mt.NORMALIZED).unpivot(list(keys), list(mt.NORMALIZED), "metric", "value")
     crps = st.filter(F.col("crps_n") > 0).select(*keys, F.lit("crps").alias("metric"),
                                                  (F.col("crps_sum") / F.col("crps_n")).alias("value"))
