@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import readings as rd
 from loadcast.operators import series as sr
+from loadcast.session import work_path
 from loadcast.sources.tables import Tables
 
 
@@ -199,8 +200,18 @@ FROM roll GROUP BY building_id, year"""
 
 
 def replace_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Loads far from all 24 neighbours replaced by the 25-hour rolling median, with the flag."""
-    return sr.replace_outliers(filled_series(spark, root)).select("building_id", "hour", "load", "is_outlier")
+    """Loads far from all 24 neighbours replaced by the 25-hour rolling median, with the flag.
+
+    The per building-year outlier share is stored next to it (see ``outlier_share``).
+    """
+    flagged = sr.replace_outliers(filled_series(spark, root)).checkpoint()
+    sr.outlier_share(flagged).write.mode("overwrite").parquet(work_path(spark, "outlier_share", root))
+    return flagged.select("building_id", "hour", "load", "is_outlier")
+
+
+def outlier_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per building-year: share of clean hours the outlier filter replaced."""
+    return sr.outlier_share(sr.replace_outliers(filled_series(spark, root))).select("building_id", "year", "outlier_share")
 
 
 REPLACE_OUTLIERS_SQL = "WITH " + GRID_SERIES_CTE + f""",
@@ -218,6 +229,10 @@ SELECT r.building_id, r.hour,
   coalesce(r.distance > t.threshold, false) AS is_outlier
 FROM roll r JOIN thr t USING (building_id, year)"""
 
+OUTLIER_SHARE_SQL = REPLACE_OUTLIERS_SQL.replace(
+    "SELECT r.building_id, r.hour,", "SELECT r.building_id, r.year, r.hour,").join(
+    ["SELECT building_id, year, avg(CAST(is_outlier AS DOUBLE)) AS outlier_share FROM (", ") GROUP BY building_id, year"])
+
 
 def order_series(spark: SparkSession, root: str) -> DataFrame:
     """0-based chronological position of each hour within its building-year."""

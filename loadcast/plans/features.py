@@ -197,6 +197,11 @@ def dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
     return series_profile(spark, root).groupBy("dataset").agg(F.count(F.lit(1)).alias("buildings"))
 
 
+DATASET_SIZES_SQL = "WITH " + GRID_SERIES_CTE + """
+SELECT b.dataset, count(DISTINCT f.building_id) AS buildings
+FROM filled f LEFT JOIN building_catalog b USING (building_id) GROUP BY b.dataset"""
+
+
 def out_of_range_buildings(spark: SparkSession, root: str, limit: float = 5100.0) -> DataFrame:
     """Buildings whose largest hourly value exceeds ``limit`` kWh, with that peak."""
     peak = hourly_series(spark, root).groupBy("building_id").agg(F.max("load").alias("peak"))
