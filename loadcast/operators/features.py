@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.operators.joins import checked_broadcast
+
 
 def is_leap(year: Column) -> Column:
     return ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
@@ -63,12 +65,16 @@ def calendar_one_hot(df: DataFrame, ts: str = "hour") -> DataFrame:
 
 
 def attach_metadata(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Building type, its 0/1 code (commercial 1, residential 0, null unknown) and coordinates."""
+    """Building type, its 0/1 code (commercial 1, residential 0, null unknown) and coordinates.
+
+    The per-building table is broadcast after a size check, so the hourly rows are not shuffled.
+    """
     meta = catalog.select("building_id", "building_type",
                           F.when(F.col("building_type") == "commercial", 1)
                           .when(F.col("building_type") == "residential", 0).cast("int").alias("type_code"),
                           "latitude", "longitude")
-    return df.join(meta, "building_id", "left")
+    side, _ = checked_broadcast(meta)
+    return df.join(side, "building_id", "left")
 
 
 def attach_centroid(buildings: DataFrame, centroids: DataFrame, centre: dict, scale: dict) -> DataFrame:

@@ -61,9 +61,16 @@ def simulated_flags(catalog: DataFrame) -> DataFrame:
 
 
 def _labelled(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current readings with the building's kind and hour label.
+
+    The per-building flags are broadcast after a size check, so the deduplicated readings are not
+    shuffled again for the lookup; a catalog beyond the bound is joined by a shuffle instead.
+    """
+    from loadcast.operators.joins import checked_broadcast
+
     cur = current_readings(readings.select("building_id", "ts", "energy_kwh", "loaded_at"))
-    return (cur.join(simulated_flags(catalog), "building_id")
-            .withColumn("hour", hour_label(F.col("ts"), F.col("simulated"))))
+    flags, _ = checked_broadcast(simulated_flags(catalog))
+    return cur.join(flags, "building_id").withColumn("hour", hour_label(F.col("ts"), F.col("simulated")))
 
 
 def hourly_energy(readings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.hashing import seeded_hash_sql
 from loadcast.operators import features as ft
+from loadcast.operators.joins import expand_by
 from loadcast.operators import readings as rd
 from loadcast.operators import sampling as sm
 from loadcast.operators import scalers as sc
@@ -149,14 +150,14 @@ def concat_years(spark: SparkSession, root: str) -> DataFrame:
     """Every (building, hour) where any building of its dataset has an hour; absent loads are 0.
 
     This is the long form of a wide yearly file whose missing building columns read as zero.
-    The hours of each dataset are a calendar-bounded set, so they are joined to the dataset's
-    buildings without shuffling the series; the real values then replace the zeros through a
-    union and a grouped sum on (building, hour).
+    The hours of each dataset are a calendar-bounded set, broadcast after a size check (salted
+    beyond it), so each building expands in its own task rather than one task per dataset; the
+    real values then replace the zeros through a union and a grouped sum on (building, hour).
     """
     cat = Tables(spark, root).building_catalog.select("building_id", "dataset")
     rows = _filled(spark, root).join(cat, "building_id")
     hours = rows.select("dataset", "hour").distinct()
-    grid = cat.join(hours, "dataset").withColumn("load", F.lit(0.0))
+    grid = expand_by(cat, hours, "dataset").withColumn("load", F.lit(0.0))
     both = rows.select("dataset", "building_id", "hour", "load").unionByName(grid.select("dataset", "building_id", "hour", "load"))
     return both.groupBy("dataset", "building_id", "hour").agg(F.sum("load").alias("load"))
 

@@ -239,3 +239,14 @@ def test_sampled_gaussian_means(spark):
     for r in got:
         mu, sigma = (10.0, 2.0) if r["step"] == 0 else (-3.0, 0.5)
         assert abs(r["m"] - mu) < 4 * sigma / math.sqrt(n)
+
+
+def test_expand_by_salted_path_equals_broadcast(spark):
+    from loadcast.operators import joins
+
+    big = spark.createDataFrame([(i, "a" if i % 3 else "b") for i in range(200)], "building_id long, dataset string")
+    small = spark.createDataFrame([(d, k) for d in "ab" for k in range(50)], "dataset string, hour int")
+    cols = ["building_id", "dataset", "hour"]
+    wide = sorted(map(tuple, joins.expand_by(big, small, "dataset").select(*cols).collect()))
+    salted = sorted(map(tuple, joins.expand_by(big, small, "dataset", max_rows=10).select(*cols).collect()))
+    assert len(wide) == 200 * 50 and wide == salted
