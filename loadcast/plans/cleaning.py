@@ -264,3 +264,16 @@ SELECT_SEGMENTS_SQL = "WITH " + HOURLY_SERIES_CTE + """
 SELECT h.building_id, b.site, h.hour, h.load
 FROM hourly h JOIN building_catalog b USING (building_id)
 WHERE lower(b.site) IN ('harbor_view', 'lakeside') AND h.year IN (2017)"""
+
+
+def yearly_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Clean series written as one CSV folder per building and year, then read back."""
+    from loadcast.sources.files import read_yearly_csv, write_yearly_csv
+
+    path = work_path(spark, "yearly_csv", root)
+    write_yearly_csv(filled_series(spark, root).select("building_id", "year", "hour", "load"), path)
+    return read_yearly_csv(spark, path)
+
+
+YEARLY_CSV_ROUND_TRIP_SQL = "WITH " + GRID_SERIES_CTE + """
+SELECT building_id, year, hour, load FROM filled"""
