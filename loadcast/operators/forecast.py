@@ -185,6 +185,13 @@ def decode_tokens(forecasts: DataFrame, token_values: list[float], logits: str =
             .withColumn("p", F.lit(1.0) / z))
 
 
+def decode_gaussian(forecasts: DataFrame, mu: str = "mu", raw: str = "raw_sigma") -> DataFrame:
+    """A Gaussian head's raw outputs to a forecast: ``y_hat = mu``, ``sigma = softplus(raw)``."""
+    r = F.col(raw)
+    softplus = F.when(r > 30.0, r).otherwise(F.log1p(F.exp(r)))
+    return forecasts.withColumn("sigma", softplus).withColumn("y_hat", F.col(mu))
+
+
 def _uniform(seed: int, cols, salt: str) -> Column:
     """A uniform in (0, 1) from a seeded 64-bit hash of the given columns."""
     h = F.xxhash64(F.lit(seed), F.lit(salt), *cols)

@@ -42,10 +42,29 @@ def parse_exclusion_list(lines: DataFrame) -> DataFrame:
                         F.get(parts, 2).try_cast("double").alias("peak_kwh"))
 
 
-def exclude_buildings(results: DataFrame, names: DataFrame, name_col: str = "building_name") -> DataFrame:
-    """Removes results whose ``building_id`` equals a listed name exactly (case-sensitive)."""
-    ex = names.select(F.col(name_col).alias("building_id")).filter(F.col("building_id").isNotNull()).distinct()
-    return results.join(ex, "building_id", "left_anti")
+def exclude_buildings(results: DataFrame, names: DataFrame, name_col: str = "building_name",
+                      match: str = "exact") -> DataFrame:
+    """Removes results whose ``building_id`` equals a listed name exactly (case-sensitive).
+
+    ``match="pattern"`` instead treats each listed name as an unanchored regular expression (so
+    ``home1`` also removes ``home10``); the short list is broadcast for that non-equi join.
+    """
+    ex = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
+    if match == "pattern":
+        return results.join(F.broadcast(ex), F.expr("building_id RLIKE _name"), "left_anti")
+    if match != "exact":
+        raise ValueError("match must be 'exact' or 'pattern'")
+    return results.join(ex.withColumnRenamed("_name", "building_id"), "building_id", "left_anti")
+
+
+def read_results(spark, path: str, experiment: str | None = None, models=None) -> DataFrame:
+    """Stored results, optionally of one experiment and some models (partition pruning)."""
+    df = spark.read.parquet(path)
+    if experiment is not None:
+        df = df.filter(F.col("experiment") == experiment)
+    if models:
+        df = df.filter(F.col("model").isin(list(models)))
+    return df
 
 
 def scored_rows(results: DataFrame) -> DataFrame:

@@ -250,3 +250,19 @@ def test_expand_by_salted_path_equals_broadcast(spark):
     wide = sorted(map(tuple, joins.expand_by(big, small, "dataset").select(*cols).collect()))
     salted = sorted(map(tuple, joins.expand_by(big, small, "dataset", max_rows=10).select(*cols).collect()))
     assert len(wide) == 200 * 50 and wide == salted
+
+
+def test_exclusion_exact_and_pattern(spark):
+    from loadcast.operators import results as rs
+
+    res = spark.createDataFrame([("home1",), ("home10",), ("home2",)], "building_id string")
+    names = spark.createDataFrame([("home1",)], "building_name string")
+    exact = sorted(r[0] for r in rs.exclude_buildings(res, names).collect())
+    pattern = sorted(r[0] for r in rs.exclude_buildings(res, names, match="pattern").collect())
+    assert exact == ["home10", "home2"] and pattern == ["home2"]
+
+
+def test_gaussian_head_softplus(spark):
+    df = spark.createDataFrame([(1.0, 0.0), (2.0, 50.0), (3.0, -5.0)], "mu double, raw_sigma double")
+    got = [r["sigma"] for r in fc.decode_gaussian(df).collect()]
+    assert got == pytest.approx([math.log(2.0), 50.0, math.log1p(math.exp(-5.0))])
