@@ -2,7 +2,7 @@
 
 Exact top-k per group never sorts a whole group: a per-group hash threshold first keeps a
 candidate set of about ``2k`` rows (hashes are uniform), and only those are ranked. A group whose
-candidates fall short of k is redone with every row as a candidate, so the result is exact.
+candidates fall short of k is redone with a wider threshold, so the result is exact.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.hashing import seeded_uniform
+from loadcast.operators.joins import checked_broadcast
+from loadcast.session import checkpoint_root
 
 OVERSAMPLE = 2.0
 MARGIN = 50
@@ -19,24 +21,33 @@ MARGIN = 50
 def smallest_k(df: DataFrame, keys, order: str, k: int) -> DataFrame:
     """Rows with the ``k`` smallest ``order`` values per group (all rows of smaller groups).
 
-    ``order`` must be roughly uniform on [0, 1) (a seeded hash) for the candidate cut to be tight;
-    correctness does not depend on it.
+    ``order`` must lie in [0, 1) and should be roughly uniform (a seeded hash) for the candidate
+    cut to be tight; correctness does not depend on it. The per-group cut table is joined to the
+    rows by a checked broadcast, so the rows are not shuffled on the (possibly few and hot) group
+    keys. A group whose candidates fall short of ``k`` gets a four times wider cut and is redone,
+    until it has enough (a cut of 1 or more keeps every row of the group), so the result is exact.
     """
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.least(F.lit(1.0), (OVERSAMPLE * k + MARGIN) / F.col("_n"))
-    with_cut = df.join(sizes.withColumn("_cut", cut), keys) if keys else df.crossJoin(sizes.withColumn("_cut", cut))
-    cand = with_cut.filter(F.col(order) < F.col("_cut"))
-    counts = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")) if keys else cand.agg(F.count(F.lit(1)).alias("_c"))
-    short = sizes.join(counts, keys, "left") if keys else sizes.crossJoin(counts)
-    short = short.filter(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))).select(*keys, F.lit(True).alias("_short"))
-    if keys:
-        flagged = with_cut.join(short, keys, "left")
-    else:
-        flagged = with_cut.crossJoin(short.select("_short")) if short.limit(1).count() else with_cut.withColumn("_short", F.lit(None))
-    picked = flagged.filter((F.col(order) < F.col("_cut")) | F.col("_short").isNotNull())
-    w = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
-    return picked.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k).drop("_rk", "_n", "_cut", "_short")
+    work, group = (df, keys) if keys else (df.withColumn("_all", F.lit(0)), ["_all"])
+    sizes = work.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = sizes.withColumn("_cut", F.least(F.lit(1.0), (OVERSAMPLE * k + MARGIN) / F.col("_n")))
+    while True:
+        side, _ = checked_broadcast(cuts)
+        cand = work.join(side, group).filter(F.col(order) < F.col("_cut"))
+        counts = cand.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
+        short = (cuts.join(counts, group, "left")
+                 .filter(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(k)))
+                 .select(*group, F.lit(True).alias("_short")))
+        if not short.limit(1).count():
+            break
+        checkpoint_root(work.sparkSession)
+        wider = F.when(F.col("_cut") * 4 >= 1.0, F.lit(2.0)).otherwise(F.col("_cut") * 4)
+        cuts = (cuts.join(short, group, "left")
+                .withColumn("_cut", F.when(F.col("_short"), wider).otherwise(F.col("_cut")))
+                .drop("_short").checkpoint())
+    w = Window.partitionBy(*group).orderBy(order)
+    out = cand.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
+    return out.drop("_rk", "_n", "_cut", "_all")
 
 
 def sample_per_group(df: DataFrame, keys, id_col: str, k: int, seed: int) -> DataFrame:

@@ -195,6 +195,26 @@ def test_smallest_k_is_exact(spark):
     assert [r["u"] for r in got if r["g"] == 7] == [0.5]
 
 
+def test_smallest_k_widens_the_cut_of_short_groups(spark):
+    # group 1 has all its order values far above the first cut, group 2 is tiny
+    rng = np.random.default_rng(9)
+    rows = [(0, float(u)) for u in rng.random(2000)] + [(1, 0.9 + i * 1e-5) for i in range(1000)] + [(2, 0.99)]
+    df = spark.createDataFrame(rows, "g int, u double")
+    got = sm.smallest_k(df, ["g"], "u", 30).collect()
+    for g in (0, 1, 2):
+        want = sorted(u for k, u in rows if k == g)[:30]
+        assert sorted(r["u"] for r in got if r["g"] == g) == want
+
+
+def test_smallest_k_without_keys_is_exact(spark):
+    rng = np.random.default_rng(10)
+    vals = [float(u) for u in rng.random(5000)]
+    df = spark.createDataFrame([(u, i) for i, u in enumerate(vals)], "u double, i long")
+    got = sm.smallest_k(df, [], "u", 40)
+    assert got.columns == ["u", "i"]
+    assert sorted(r["u"] for r in got.collect()) == sorted(vals)[:40]
+
+
 def test_boxcox_round_trip(spark):
     rng = np.random.default_rng(8)
     df = spark.createDataFrame([(float(x),) for x in rng.gamma(2.0, 2.0, 2000)] + [(0.0,)], "x double")
