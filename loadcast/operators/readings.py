@@ -1,10 +1,11 @@
 """From raw interval readings to one hourly value per building and hour.
 
-Plan shape, for any input size: one shuffle on ``(building_id, ts)`` to keep the current copy of
-each reading (its partial aggregate collapses repeated copies inside each map task before
-anything moves), then one shuffle on ``(building_id, hour)`` whose partial aggregate shrinks
-15-minute data four-fold before it moves. Both keys are fine-grained, so a hot area or a hot
-building cannot pile up in one task.
+Plan shape, for any input size: the building kind comes from a broadcast lookup, so each raw
+reading gets its hour label and that hour's year before anything moves. The readings are then
+shuffled once on ``(building_id, year)``. Keeping the current copy of each reading, summing or
+averaging each hour and every later window over a building-year all group by supersets of those
+keys, so they run inside that one partitioning with no further exchange. A building-year holds at
+most 8,784 hours, so a hot building spreads over its years and no task grows with the table.
 """
 
 from __future__ import annotations
@@ -61,16 +62,20 @@ def simulated_flags(catalog: DataFrame) -> DataFrame:
 
 
 def _labelled(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Current readings with the building's kind and hour label.
+    """Current readings with the building's kind, hour label and the year of that hour.
 
-    The per-building flags are broadcast after a size check, so the deduplicated readings are not
-    shuffled again for the lookup; a catalog beyond the bound is joined by a shuffle instead.
+    The per-building flags are broadcast after a size check (a catalog beyond the bound is joined
+    by a shuffle instead). The labelled readings are hash-partitioned once on
+    ``(building_id, year)``; the current copy is kept per ``(building_id, ts)``, grouped together
+    with the columns that ``ts`` determines, so that aggregate needs no exchange of its own.
     """
     from loadcast.operators.joins import checked_broadcast
 
-    cur = current_readings(readings.select("building_id", "ts", "energy_kwh", "loaded_at"))
     flags, _ = checked_broadcast(simulated_flags(catalog))
-    return cur.join(flags, "building_id").withColumn("hour", hour_label(F.col("ts"), F.col("simulated")))
+    raw = readings.select("building_id", "ts", "energy_kwh", "loaded_at").join(flags, "building_id")
+    raw = raw.withColumn("hour", hour_label(F.col("ts"), F.col("simulated"))).withColumn("year", F.year("hour"))
+    return current_readings(raw.repartition("building_id", "year"),
+                            keys=("building_id", "year", "simulated", "hour", "ts"))
 
 
 def hourly_energy(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,14 +85,15 @@ def hourly_energy(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     reading produce no row.
     """
     sim = _labelled(readings, catalog).filter("simulated")
-    return sim.groupBy("building_id", "hour").agg(exact_sum(F.col("energy_kwh")).alias("energy_kwh"))
+    return (sim.groupBy("building_id", "year", "hour").agg(exact_sum(F.col("energy_kwh")).alias("energy_kwh"))
+            .drop("year"))
 
 
 def hourly_mean(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Real meters: mean of the current non-null readings of each hour, labelled by hour end."""
     real = _labelled(readings, catalog).filter(~F.col("simulated"))
-    return real.groupBy("building_id", "hour").agg(
-        exact_mean(F.col("energy_kwh")).alias("load"), F.count("energy_kwh").alias("n"))
+    return real.groupBy("building_id", "year", "hour").agg(
+        exact_mean(F.col("energy_kwh")).alias("load"), F.count("energy_kwh").alias("n")).drop("year")
 
 
 def hourly_load(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def hourly_load(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     scanned and shuffled once for all buildings.
     """
     lab = _labelled(readings, catalog)
-    return (lab.groupBy("building_id", "simulated", "hour")
+    return (lab.groupBy("building_id", "year", "simulated", "hour")
             .agg(exact_sum(F.col("energy_kwh")).alias("_sum"), exact_mean(F.col("energy_kwh")).alias("_avg"))
-            .select("building_id", F.year("hour").alias("year"), "hour",
+            .select("building_id", "year", "hour",
                     F.when(F.col("simulated"), F.col("_sum")).otherwise(F.col("_avg")).alias("load")))

@@ -25,7 +25,8 @@ def smallest_k(df: DataFrame, keys, order: str, k: int) -> DataFrame:
     cut to be tight; correctness does not depend on it. The per-group cut table is joined to the
     rows by a checked broadcast, so the rows are not shuffled on the (possibly few and hot) group
     keys. A group whose candidates fall short of ``k`` gets a four times wider cut and is redone,
-    until it has enough (a cut of 1 or more keeps every row of the group), so the result is exact.
+    until it has enough; a cut widened past 1 keeps every row of the group, so the loop ends and
+    the result is exact. Rows with a null ``order`` come last.
     """
     keys = list(keys)
     work, group = (df, keys) if keys else (df.withColumn("_all", F.lit(0)), ["_all"])
@@ -33,10 +34,10 @@ def smallest_k(df: DataFrame, keys, order: str, k: int) -> DataFrame:
     cuts = sizes.withColumn("_cut", F.least(F.lit(1.0), (OVERSAMPLE * k + MARGIN) / F.col("_n")))
     while True:
         side, _ = checked_broadcast(cuts)
-        cand = work.join(side, group).filter(F.col(order) < F.col("_cut"))
+        cand = work.join(side, group).filter((F.col(order) < F.col("_cut")) | (F.col("_cut") > 1.0))
         counts = cand.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
         short = (cuts.join(counts, group, "left")
-                 .filter(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(k)))
+                 .filter((F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))) & (F.col("_cut") <= 1.0))
                  .select(*group, F.lit(True).alias("_short")))
         if not short.limit(1).count():
             break
@@ -45,7 +46,7 @@ def smallest_k(df: DataFrame, keys, order: str, k: int) -> DataFrame:
         cuts = (cuts.join(short, group, "left")
                 .withColumn("_cut", F.when(F.col("_short"), wider).otherwise(F.col("_cut")))
                 .drop("_short").checkpoint())
-    w = Window.partitionBy(*group).orderBy(order)
+    w = Window.partitionBy(*group).orderBy(F.col(order).asc_nulls_last())
     out = cand.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
     return out.drop("_rk", "_n", "_cut", "_all")
 

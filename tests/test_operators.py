@@ -206,6 +206,15 @@ def test_smallest_k_widens_the_cut_of_short_groups(spark):
         assert sorted(r["u"] for r in got if r["g"] == g) == want
 
 
+def test_smallest_k_ranks_null_orders_last(spark):
+    rows = [(0, None)] * 3 + [(0, float(u) / 10) for u in range(9)] + [(1, None)] * 5
+    df = spark.createDataFrame(rows, "g int, u double")
+    got = sm.smallest_k(df, ["g"], "u", 10).collect()
+    zero = [r["u"] for r in got if r["g"] == 0]
+    assert len(zero) == 10 and sorted(u for u in zero if u is not None) == [u / 10 for u in range(9)]
+    assert [r["u"] for r in got if r["g"] == 1] == [None] * 5
+
+
 def test_smallest_k_without_keys_is_exact(spark):
     rng = np.random.default_rng(10)
     vals = [float(u) for u in rng.random(5000)]
