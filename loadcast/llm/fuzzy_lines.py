@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,94 +11,89 @@ from loadcast.llm.common import checkpointed
 from loadcast.llm.components import connected_components
 from loadcast.operators.joins import checked_broadcast
 
-#: Characters per shingle. Shingles start at the characters between words and at non-Latin letters, which takes a fifth of all positions and follows insertions.
-SHINGLE = r"(?s)(?=([^a-z].{7}))"
-#: The hash range is cut into 2 ** BIN_BITS bins with one minimum each; a band takes four minima.
-BIN_BITS, BAND = 5, 4
+#: Characters that a shingle takes from the word after its own.
+AHEAD = 3
+#: A line's signature is its SIGNATURE smallest shingle hashes; a band takes BAND neighbours of them.
+SIGNATURE, BAND = 10, 3
 LAST = 2 ** 63 - 1
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of a normalised line's shingles; the padding gives short lines at least one."""
-    padded = F.concat(F.lit(" "), line, F.lit("       "))
-    return F.transform(F.regexp_extract_all(padded, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def band_keys(hashes: Column) -> Column:
-    """The keys under which similar lines meet.
+def shingles(line: Column) -> Column:
+    """Hashes of a normalised line's character shingles: from each word's start into the next word.
 
-    Sorting the hashes puts each bin's minimum first in its bin. A band starts at every fourth bin and
-    hashes the next four minima, going round, so bins that a short line leaves empty are filled from the
-    next ones. Two lines with similarity 0.8 share a key with a probability of 0.98, with 0.9 almost surely.
+    Shingles at word starts take a fifth of the work of those at every character and follow insertions as
+    well. Where characters take three bytes, as in scripts without spaces, each one is a word.
     """
-    bin_of = lambda h: F.shiftright(h, 64 - BIN_BITS)
-    ordered = F.array_sort(hashes)
+    spaced = F.when(F.octet_length(line) > 2 * F.length(line), F.regexp_replace(line, r"(?<=[^\x00-\x7F])", " ")).otherwise(line)
+    return bound(F.split(spaced, " "), lambda words: F.transform(
+        words, lambda word, i: F.xxhash64(word, F.substring(F.get(words, i + 1), 1, AHEAD))))
+
 
-    def keys(box: Column) -> Column:
-        h = box
-        minima = F.filter(h, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(h, i - 1))))
-        return F.transform(F.array(minima), lambda m: F.transform(
-            F.array(*[F.lit(b) for b in range(-2 ** (BIN_BITS - 1), 2 ** (BIN_BITS - 1), BAND)]),
-            lambda first: F.xxhash64(F.slice(F.concat(m, m), F.size(F.filter(m, lambda x: bin_of(x) < first)) + 1, F.least(F.size(m), F.lit(BAND))))))
+def signature(hashes: Column) -> Column:
+    """The smallest different hashes in ascending order, which similar lines mostly have in common."""
+    return F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 3 * SIGNATURE)), 1, SIGNATURE)
 
-    return F.array_distinct(F.flatten(F.flatten(F.transform(F.array(ordered), keys))))
+
+def band_keys(minima: Column) -> Column:
+    """One key for every ``BAND`` neighbours in a signature; a shorter signature is one key.
+
+    A minimum that only one line has moves the others along but leaves later bands whole. Two lines with
+    similarity 0.8 share a key with a probability of 0.97, with 0.9 almost surely.
+    """
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(minima) - BAND + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(minima, i, BAND)))
+    return F.array_distinct(runs)
 
 
-def document_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, pos, line, line_id)`` of the lines with ``min_words`` words: lower case, single spaces."""
+def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``(doc_id, pos, line, line_id)`` of the lines with ``min_chars`` characters, in lower case and trimmed."""
     split = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n", -1)).alias("pos", "raw"))
-    lines = split.select("doc_id", "pos", F.trim(F.regexp_replace("raw", r"\s+", " ")).alias("line"))
-    words = F.length("line") - F.length(F.translate("line", " ", "")) + 1
-    return lines.where(words >= min_words).withColumn("line_id", F.xxhash64("line"))
+    lines = split.select("doc_id", "pos", F.trim("raw").alias("line")).where(F.length("line") >= min_chars)
+    return lines.withColumn("line_id", F.xxhash64("line"))
+
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of the line ids in ``signed (line_id, minima)`` that share a band key.
+
+    The lines under a key are ordered by the minimum behind the band, which puts the most similar ones
+    side by side. Each is paired with the first and with the one before it. So the pairs grow with the
+    lines, not with the square of a group of copies, and the other keys join what one key leaves apart.
+    """
+    distinct = signed.groupBy("line_id").agg(F.first("minima").alias("minima"))
+    keyed = distinct.select("line_id", F.posexplode(band_keys(F.col("minima"))).alias("at", "key"), "minima").select(
+        "line_id", "key", F.get("minima", F.col("at") + BAND).alias("next"))
+    order = Window.partitionBy("key").orderBy("next", "line_id")
+    met = keyed.select("line_id", F.first("line_id").over(order).alias("first"), F.lag("line_id").over(order).alias("before"))
+    pairs = met.where("line_id != first").select("line_id", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
+    return pairs.select(F.greatest("line_id", "other").alias("a"), F.least("line_id", "other").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` of line ids whose shingle sets have a Jaccard similarity of ``threshold``."""
     ids, _ = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
-    sets = lines.join(ids, "line_id", "left_semi").dropDuplicates(["line_id"]).select(
-        "line_id", F.array_distinct(shingles(F.col("line"))).alias("set"))
-    sets = checkpointed(sets)
+    sets = checkpointed(lines.join(ids, "line_id", "left_semi").select("line_id", "line").distinct().select(
+        "line_id", F.array_distinct(shingles(F.col("line"))).alias("set")))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(shared >= threshold * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def line_classes(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(line_id, root)`` of all lines linked to another by similarity ``threshold``.
-
-    Lines that share a band key are first compared with the smallest of them, so a large group of
-    copies costs one comparison per line and key. Only lines that this leaves in different components are
-    then compared with each other. No candidate is dropped.
-    """
-    keyed = lines.select("line_id", F.explode(band_keys(shingles(F.col("line")))).alias("key")).distinct()
-    smallest = F.min("line_id").over(Window.partitionBy("key"))
-    largest = F.max("line_id").over(Window.partitionBy("key"))
-    met = checkpointed(keyed.select("key", "line_id", smallest.alias("least"), largest.alias("most"))
-                       .where("least < most").drop("most"))
-    to_least = met.where("line_id != least").select(F.col("line_id").alias("a"), F.col("least").alias("b")).distinct()
-    links = checkpointed(similar(to_least, lines, threshold))
-    roots = connected_components(links)
-    placed = met.join(roots, F.col("line_id") == F.col("node"), "left").select(
-        "key", "line_id", F.coalesce("root", "line_id").alias("root"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = checkpointed(placed.join(open_keys.select("key"), "key"))
-    apart = placed.toDF("key", "a", "root_a").join(placed.toDF("key", "b", "root_b"), "key").where(
-        "root_a < root_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    apart = apart.join(to_least, ["a", "b"], "left_anti")
-    more = similar(checkpointed(apart), lines, threshold)
-    return connected_components(links.union(more)).select(F.col("node").alias("line_id"), "root")
-
-
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24) -> DataFrame:
     """``(doc_id, pos, class_id)`` of the lines to remove so that one line of each class of similar ones stays.
 
     The kept line is the first by doc_id and position. Positions count from 0 over all lines of the text. Lines under
-    ``min_words`` words are always kept, as are null and empty texts. Rows without a doc_id rank last; rows that
+    ``min_chars`` characters are always kept, as are null and empty texts. Rows without a doc_id rank last; rows that
     share a doc_id count as one document. An empty table gives an empty result.
     """
-    lines = document_lines(docs, min_words)
-    classes = line_classes(lines, threshold)
-    placed = lines.select("doc_id", "pos", "line_id").join(classes, "line_id", "left").select(
+    lines = document_lines(docs, min_chars)
+    signed = checkpointed(lines.select("doc_id", "pos", "line_id", signature(shingles(F.col("line"))).alias("minima")))
+    links = similar(checkpointed(candidates(signed)), lines, threshold)
+    classes = connected_components(links)
+    placed = signed.join(classes, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "pos", F.coalesce("root", "line_id").alias("class_id"))
     rank = F.coalesce("doc_id", F.lit(LAST)).alias("rank")
     first = placed.groupBy("class_id", rank).agg(F.min("pos").alias("pos")).groupBy("class_id").agg(
