@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import packed, same, text_key
+from loadcast.llm.common import checkpointed, packed, same, text_key
 
 #: Where a unit ends: at a line break and before a capitalised word, so that a passage pasted into the middle of a sentence is cut out too.
 BREAK = re.compile(r"\n\s*|[ ]+(?=[A-ZÀ-ÖØ-Þ])")
@@ -80,8 +80,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     found = docs.select("doc_id", text_key().alias("text_hash"), "text").mapInArrow(unit_rows, UNITS)
     rank = F.coalesce("doc_id", F.lit(LAST))
-    repeated = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first")).where("n > 1")
-    lost = found.join(repeated.select("digest", "first"), "digest").where(F.col("again") | (rank != F.col("first")))
+    # Stored, so that both sides of the join are plain shuffles and adaptive execution can split a frequent digest.
+    repeated = checkpointed(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first"))
+                            .where("n > 1").select("digest", "first"))
+    lost = found.join(repeated, "digest").where(F.col("again") | (rank != F.col("first")))
     per_text = lost.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("pos", "start", "stop", "words")).alias("lost"))
     return per_text.select("doc_id", "text_hash", joined("lost").alias("passages")).where(F.size("passages") > 0)
 
