@@ -26,7 +26,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that each source's share follows the root of its size, in random order."""
-    return mixing.mix_sources(docs, mixing.repetition_rates(docs)).select(docs.columns)
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs), copy_as=None)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

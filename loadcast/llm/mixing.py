@@ -52,16 +52,16 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, f
         "source", F.coalesce(F.try_divide(share, F.col("size")), F.lit(0.0)).alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_as: str | None = "copy") -> DataFrame:
     """Repeat each row of ``docs`` a Poisson number of times with its source's mean, in a global shuffle.
 
     The count is the Poisson distribution inverted at a hash of seed, doc_id and text, so a rerun
-    after a lost executor repeats the same rows. Returns the columns of ``docs`` and ``copy`` (0, 1, ...;
-    an input column of that name is replaced), spread over partitions and ordered within them by a
-    hash. A null source is a source like others; a source without characters or without a rate is left
+    after a lost executor repeats the same rows. Returns the columns of ``docs`` and the copy's number (0,
+    1, ...) as column ``copy_as``, which replaces an input column of that name; None leaves it out. Rows are
+    spread over partitions and ordered within them by a hash. A null source is a source like others; a source without characters or without a rate is left
     out; a null text is repeated at its source's rate; repeated rows get the same count.
     """
-    docs = docs.drop("copy")
+    docs = docs.drop(copy_as) if copy_as else docs
     rows = docs.select(packed(docs), "source", F.xxhash64("doc_id", "text").alias("row_hash"))
     # Few rows, one per source; without the check, a broadcast could still fail on a table of many small sources.
     rates, _ = checked_broadcast(checkpointed(rates))
@@ -74,4 +74,4 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         "_doc", "row_hash", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "row_hash", "copy")
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place", "copy").select(
-        "_doc.*", "copy")
+        "_doc.*", *([F.col("copy").alias(copy_as)] if copy_as else []))

@@ -236,8 +236,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     give repeated results.
     """
     @F.udf("string")
-    def container(t: str) -> str:
-        return main_path(json.loads(t))
+    def container(of_host):
+        return main_path(json.loads(of_host))
 
     @F.pandas_udf("string")
     def text_of(page: pd.Series, path: pd.Series) -> pd.Series:
