@@ -22,9 +22,14 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
-    """Join condition under which the named columns are equal, nulls included."""
-    return reduce(lambda a, b: a & b, (left[n].eqNullSafe(right[n]) for n in names))
+def matched(left: DataFrame, right: DataFrame, *names: str, how: str = "inner") -> DataFrame:
+    """Join on equal values in the named columns, nulls included, which the result has once.
+
+    The right side's keys get names of their own, so that both sides may come from the same table.
+    """
+    keys = {n: f"_{n}_key" for n in names}
+    on = reduce(lambda a, b: a & b, (F.col(n).eqNullSafe(F.col(k)) for n, k in keys.items()))
+    return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
 
 
 def packed(docs: DataFrame) -> Column:

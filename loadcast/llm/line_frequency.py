@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, same, text_key
+from loadcast.llm.common import checkpointed, matched, packed, text_key
 from loadcast.operators.joins import checked_broadcast
 
 MIN_WORDS = 50
@@ -84,10 +84,10 @@ def quality_verdicts(docs: DataFrame, min_documents: int = 200, max_share: float
              F.col("line.line_words").alias("words")).where("words > 0")
     shared = (lines.select("source", "hash", "text_hash").distinct().groupBy("source", "hash")
               .agg(F.count("*").alias("texts")).where(F.col("texts") > min_documents))
-    common = (shared.join(host_size.withColumnRenamed("texts", "all_texts"), same(shared, host_size, "source"))
-              .where(F.col("texts") > max_share * F.col("all_texts")).select(shared["source"], "hash"))
+    common = (matched(shared, host_size.withColumnRenamed("texts", "all_texts"), "source")
+              .where(F.col("texts") > max_share * F.col("all_texts")).select("source", "hash"))
     common, _ = checked_broadcast(checkpointed(common))
-    removed = (lines.join(common, same(lines, common, "source", "hash"), "left_semi").groupBy("row")
+    removed = (matched(lines, common, "source", "hash", how="left_semi").groupBy("row")
                .agg(F.sum("words").alias("n_removed_words"), F.sort_array(F.collect_list("pos")).alias("removed_lines")))
     judged = described.drop("line_hashes", "line_words").join(removed, "row", "left").drop("row")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -103,7 +103,7 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = verdicts.where("kept").select("doc_id", "source", "text_hash", "removed_lines").dropDuplicates(
         ["doc_id", "source", "text_hash"])
     rows = docs.select(packed(docs), "doc_id", "source", text_key().alias("text_hash"))
-    joined = rows.join(kept, same(rows, kept, "doc_id", "source", "text_hash")).select("_doc", "removed_lines")
+    joined = matched(rows, kept, "doc_id", "source", "text_hash").select("_doc", "removed_lines")
     lines = F.split(F.col("_doc.text"), "\n", -1)
     left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
     text = F.when(F.col("removed_lines").isNull(), F.col("_doc.text")).otherwise(left)

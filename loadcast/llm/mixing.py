@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, same
+from loadcast.llm.common import checkpointed, matched, packed
 from loadcast.operators.joins import checked_broadcast
 
 #: A Poisson number with a larger mean is drawn as a sum of numbers with at most this mean each, because exp(-mean) must not vanish.
@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_as: str |
     rows = docs.select(packed(docs), "source", F.xxhash64("doc_id", "text").alias("row_hash"))
     # Few rows, one per source; without the check, a broadcast could still fail on a table of many small sources.
     rates, _ = checked_broadcast(checkpointed(rates))
-    rated = rows.join(rates, same(rows, rates, "source")).select("_doc", "row_hash", "rate")
+    rated = matched(rows, rates, "source").select("_doc", "row_hash", "rate")
     parts = F.ceil(F.col("rate") / PART_MEAN).cast("int")
     drawn = F.aggregate(
         F.sequence(F.lit(1), F.greatest(parts, F.lit(1))), F.lit(0),

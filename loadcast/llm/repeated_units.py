@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, same, text_key
+from loadcast.llm.common import checkpointed, matched, packed, text_key
 
 #: Where a unit ends: at a line break and before a capitalised word, so that a passage pasted into the middle of a sentence is cut out too.
 BREAK = re.compile(r"\n\s*|[ ]+(?=[A-ZÀ-ÖØ-Þ])")
@@ -98,7 +98,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
     rows = docs.drop("removed").select(packed(docs.drop("removed")), "doc_id", text_key().alias("text_hash"))
-    joined = rows.join(passages, same(rows, passages, "doc_id", "text_hash"), "left").select("_doc", "passages")
+    joined = matched(rows, passages, "doc_id", "text_hash", how="left").select("_doc", "passages")
     text = F.when(F.col("passages").isNull(), F.col("_doc.text")).otherwise(cut("_doc.text", "passages"))
     columns = [text.alias(c) if c == "text" else F.col(f"_doc.`{c}`").alias(c) for c in docs.columns if c != "removed"]
     return joined.select(*columns, F.coalesce("passages", F.array().cast(PASSAGES)).alias("removed"))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, same, text_key
+from loadcast.llm.common import checkpointed, matched, packed, text_key
 from loadcast.llm.components import connected_components
 
 SEED = 42
@@ -103,6 +103,6 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The row of ``docs`` that names each group, once even if that row is repeated; columns as in ``docs``."""
     first = groups.select(F.col("component_id").alias("doc_id"), F.col("first_text_hash").alias("text_hash")).distinct()
     rows = docs.select(packed(docs), "doc_id", text_key().alias("text_hash"))
-    kept = rows.join(first, same(rows, first, "doc_id", "text_hash"), "left_semi")
+    kept = matched(rows, first, "doc_id", "text_hash", how="left_semi")
     turn = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("text_hash"))
     return kept.withColumn("_turn", turn).where("_turn = 1").select("_doc.*")

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, same
+from loadcast.llm.common import checkpointed, matched
 from loadcast.operators.joins import checked_broadcast
 
 #: Comments, declarations, elements whose content is no markup, and tags. A quoted value may hold a ">".
@@ -247,4 +247,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", F.lower(host).alias("host"))
     paths = checkpointed(host_templates(pages).select("host", container("template").alias("path")))
     paths, _ = checked_broadcast(paths)
-    return pages.join(paths, same(pages, paths, "host"), "left").select("page_id", "url", text_of("html", "path").alias("text"))
+    return matched(pages, paths, "host", how="left").select("page_id", "url", text_of("html", "path").alias("text"))
