@@ -169,7 +169,7 @@ def loss_summary(tokenized: DataFrame) -> DataFrame:
         F.avg(F.when(y.isNotNull() & mu.isNotNull() & sg.isNotNull(), gaussian_nll_expr(y, mu, sg))).alias("_nll"),
         F.avg(F.when(lg.isNotNull() & F.col("y_token").isNotNull(),
                      cross_entropy_expr(lg, F.col("y_token")))).alias("_ce"))
-    kind = F.when(F.col("_lg") > 0, "cross_entropy").when(F.col("_mu") > 0, "gaussian_nll").otherwise("mse")
+    kind = F.when(F.col("_lg") > 0, "ce").when(F.col("_mu") > 0, "nll").otherwise("mse")
     loss = F.when(F.col("_lg") > 0, F.col("_ce")).when(F.col("_mu") > 0, F.col("_nll")).otherwise(F.col("_mse"))
     return per_model.select("model", kind.alias("loss_kind"), loss.alias("loss"),
                             F.when(F.col("_lg") > 0, F.exp("_ce")).alias("perplexity"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.hashing import seeded_uniform
-from loadcast.operators.joins import checked_broadcast
+from loadcast.operators.joins import checked_broadcast, matched
 from loadcast.session import checkpoint_root
 
 OVERSAMPLE = 2.0
@@ -34,16 +34,16 @@ def smallest_k(df: DataFrame, keys, order: str, k: int) -> DataFrame:
     cuts = sizes.withColumn("_cut", F.least(F.lit(1.0), (OVERSAMPLE * k + MARGIN) / F.col("_n")))
     while True:
         side, _ = checked_broadcast(cuts)
-        cand = work.join(side, group).filter((F.col(order) < F.col("_cut")) | (F.col("_cut") > 1.0))
+        cand = matched(work, side, *group).filter((F.col(order) < F.col("_cut")) | (F.col("_cut") > 1.0))
         counts = cand.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
-        short = (cuts.join(counts, group, "left")
+        short = (matched(cuts, counts, *group, how="left")
                  .filter((F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))) & (F.col("_cut") <= 1.0))
                  .select(*group, F.lit(True).alias("_short")))
         if not short.limit(1).count():
             break
         checkpoint_root(work.sparkSession)
         wider = F.when(F.col("_cut") * 4 >= 1.0, F.lit(2.0)).otherwise(F.col("_cut") * 4)
-        cuts = (cuts.join(short, group, "left")
+        cuts = (matched(cuts, short, *group, how="left")
                 .withColumn("_cut", F.when(F.col("_short"), wider).otherwise(F.col("_cut")))
                 .drop("_short").checkpoint())
     w = Window.partitionBy(*group).orderBy(F.col(order).asc_nulls_last())
@@ -72,10 +72,10 @@ def clustered_subset(buildings: DataFrame, n: int, seed: int, dataset: str = "da
     areas = areas.withColumn("_before", F.sum("_cnt").over(w) - F.col("_cnt"))
     areas = areas.withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_cnt"), F.lit(quota) - F.col("_before"))))
     areas = areas.filter(F.col("_take") > 0).select(dataset, region, area, "_cnt", "_take")
-    j = buildings.join(areas, [dataset, region, area] if region in buildings.columns else [dataset, area])
+    j = matched(buildings, areas, dataset, region, area)
     full = j.filter(F.col("_take") == F.col("_cnt"))
     part = j.filter(F.col("_take") < F.col("_cnt"))
-    rk = Window.partitionBy(dataset, area).orderBy(building)
+    rk = Window.partitionBy(dataset, region, area).orderBy(building)
     part = part.withColumn("_rk", F.row_number().over(rk)).filter(F.col("_rk") <= F.col("_take")).drop("_rk")
     return full.unionByName(part).drop("_cnt", "_take")
 
@@ -84,15 +84,18 @@ def shard_windows(index: DataFrame, shards: int, token_budget: int, seed: int, h
                   key=("building_id", "pointer")) -> DataFrame:
     """Keeps about ``token_budget / horizon`` windows by a seeded hash and spreads them over shards.
 
-    Each window is kept independently with probability ``budget / total``, so the kept count is
-    within a fraction of a percent of the budget at scale; shard and order within the shard come
-    from two more seeded hashes, and each output partition is one shard in that order.
+    The hash's cut is read off a sketch of the hashes below twice the expected cut, so the kept count is
+    within a thousandth of the budget; shard and order within the shard come from two more seeded hashes,
+    and each output partition is one shard in that order.
     """
     ident = F.concat_ws(":", *[F.col(c).cast("string") for c in key])
     total = index.count()
     want = token_budget / horizon
-    p = 1.0 if total <= want else want / total
-    kept = index.filter(seeded_uniform(seed, ident) < p)
+    kept = index
+    if total > want:
+        draw = index.select(seeded_uniform(seed, ident).alias("u")).filter(F.col("u") < 2 * want / total)
+        n, cut = draw.agg(F.count(F.lit(1)), F.percentile_approx("u", F.lit(min(1.0, want / max(1, draw.count()))), F.lit(10_000))).first()
+        kept = index.filter(seeded_uniform(seed, ident) <= (cut if n else 0.0))
     kept = kept.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), ident), F.lit(shards)).cast("int"))
     kept = kept.withColumn("_order", F.xxhash64(F.lit(seed), F.lit("order"), ident))
     return kept.repartition(shards, "shard").sortWithinPartitions("shard", "_order").drop("_order")

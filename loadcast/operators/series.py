@@ -25,7 +25,10 @@ def regularize(df: DataFrame, keys=SEGMENT, time: str = "hour", value: str = "lo
     so the grid is built without joining back to the data.
     """
     w = _w(keys, time)
-    gap = F.coalesce(F.timestamp_diff("HOUR", F.col(time), F.lead(time).over(w)), F.lit(1))
+    # days and hours of the naive stamps, since a difference of timestamps follows the session's time zone
+    after = F.lead(time).over(w)
+    hours = F.datediff(after, F.col(time)) * 24 + F.hour(after) - F.hour(time)
+    gap = F.coalesce(hours, F.lit(1))
     others = [c for c in df.columns if c not in (*keys, time, value)]
     stepped = df.select(*keys, *others, time, value, gap.alias("_gap"))
     exploded = stepped.select(*keys, *others, time, value,

@@ -20,20 +20,31 @@ from loadcast.sources.tables import Tables
 # Shared building blocks
 # ---------------------------------------------------------------------------------------------
 
-def hourly_series(spark: SparkSession, root: str) -> DataFrame:
-    """``building_id, year, hour, load``: energy sums for simulated, means for real buildings."""
+def hourly_series(spark: SparkSession, root: str, buildings: DataFrame | None = None) -> DataFrame:
+    """``building_id, year, hour, load``: energy sums for simulated, means for real buildings.
+
+    ``buildings`` (building_id) restricts the raw readings, before anything is shuffled or cleaned.
+    """
     t = Tables(spark, root)
-    return rd.hourly_load(t.meter_readings, t.building_catalog)
+    readings = t.meter_readings
+    if buildings is not None:
+        readings = readings.join(buildings.select("building_id"), "building_id", "left_semi")
+    return rd.hourly_load(readings, t.building_catalog)
+
+
+def real_buildings(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the buildings with real meters."""
+    return Tables(spark, root).building_catalog.filter(~F.col("dataset").startswith("sim_")).select("building_id")
 
 
-def grid_series(spark: SparkSession, root: str) -> DataFrame:
+def grid_series(spark: SparkSession, root: str, buildings: DataFrame | None = None) -> DataFrame:
     """Hourly series on a regular grid per building-year, gaps as nulls."""
-    return sr.regularize(hourly_series(spark, root))
+    return sr.regularize(hourly_series(spark, root, buildings))
 
 
-def filled_series(spark: SparkSession, root: str) -> DataFrame:
+def filled_series(spark: SparkSession, root: str, buildings: DataFrame | None = None) -> DataFrame:
     """Regular grid with remaining gaps set to 0: the input of windows, features and models."""
-    return sr.fill_zero(grid_series(spark, root))
+    return sr.fill_zero(grid_series(spark, root, buildings))
 
 
 # DuckDB statement of the same chain, reused by the reference queries below.

@@ -14,6 +14,7 @@ from loadcast.operators import scalers as sc
 from loadcast.operators import series as sr
 from loadcast.operators import splits as sp
 from loadcast.operators import weather as wx
+from loadcast.operators.joins import matched
 from loadcast.plans.cleaning import HOURLY_SERIES_CTE
 from loadcast.session import work_path
 from loadcast.sources.sinks import append_partitions, path_exists, save_params, unstored
@@ -28,6 +29,8 @@ SEED = 0
 # training, actual-weather years keep 8,400 and use hours up to 8,736 for validation.
 TYPICAL_HOURS = 8736
 ACTUAL_HOURS = 8400
+# Target hours of the windows to train on: far above what a year of readings of a million buildings holds.
+TOKEN_BUDGET = 1_000_000_000
 
 
 def simulated_buildings(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +220,7 @@ SELECT i.building_id, i.split, i.pointer,
 FROM idx i LEFT JOIN puma_centroids p USING (puma_id)"""
 
 
-def shuffle_shards(spark: SparkSession, root: str, shards: int = 16, token_budget: int = 24 * 200,
+def shuffle_shards(spark: SparkSession, root: str, shards: int = 16, token_budget: int = TOKEN_BUDGET,
                    seed: int = SEED) -> DataFrame:
     """About ``token_budget / 24`` training windows spread over seeded shards in seeded order."""
     idx = build_window_index(spark, root).filter(F.col("split") == "train").select("building_id", "pointer")
@@ -230,8 +233,8 @@ def sample_for_fit(spark: SparkSession, root: str, areas: int = 10, max_rows: in
     corpus = hourly_corpus(spark, root)
     groups = corpus.select("dataset", "census_region", "puma_id").distinct()
     chosen = sm.sample_per_group(groups, ("dataset", "census_region"), "puma_id", areas, seed)
-    rows = corpus.join(chosen.select("dataset", "puma_id"), ["dataset", "puma_id"], "left_semi")
-    rid = F.concat_ws(":", F.col("building_id").cast("string"), F.date_format("hour", "yyyyMMddHH"))
+    rows = matched(corpus, chosen, "dataset", "census_region", "puma_id", how="left_semi")
+    rid = F.concat_ws(":", F.col("building_id").cast("string"), F.regexp_replace(F.substring(F.col("hour").cast("string"), 1, 13), "[- ]", ""))
     rows = rows.withColumn("_u", seeded_uniform(seed, rid)).withColumn("_g", F.lit(0))
     capped = sm.smallest_k(rows, ("_g",), "_u", max_rows)
     return capped.select("building_id", "hour", "energy_kwh")
@@ -245,7 +248,7 @@ ach AS (
     FROM ar) WHERE r <= 10),
 rws AS (
   SELECT c.*, {seeded_hash_sql(SEED, "CAST(c.building_id AS VARCHAR) || ':' || strftime(c.hour, '%Y%m%d%H')")} AS u
-  FROM corpus c JOIN ach USING (dataset, puma_id))
+  FROM corpus c JOIN ach ON c.dataset = ach.dataset AND c.puma_id IS NOT DISTINCT FROM ach.puma_id)
 SELECT building_id, hour, energy_kwh FROM (SELECT *, row_number() OVER (ORDER BY u) AS r FROM rws) WHERE r <= 1000000"""
 
 

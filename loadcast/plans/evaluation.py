@@ -220,7 +220,7 @@ def _field(name: str):
     return pick
 
 
-def training_samples(spark: SparkSession, root: str, shards: int = 16, token_budget: int = 24 * 200,
+def training_samples(spark: SparkSession, root: str, shards: int = 16, token_budget: int = 1_000_000_000,
                      seed: int = 0) -> DataFrame:
     """Model-ready training windows with all features, assigned to seeded shards.
 
@@ -255,4 +255,5 @@ def training_samples(spark: SparkSession, root: str, shards: int = 16, token_bud
     out = j.filter((ptr >= 168) & (ptr + 24 <= F.size("_s"))).select(
         "shard", "building_id", "pointer", "lat_z", "lon_z", "type_code",
         *[F.transform(win, _field(f)).alias(f) for f in fields])
-    return out.repartition(shards, "shard")
+    order = F.xxhash64(F.lit(seed), F.lit("order"), "building_id", "pointer")
+    return out.repartition(shards, "shard").sortWithinPartitions("shard", order)

@@ -14,14 +14,14 @@ from loadcast.operators import scalers as sc
 from loadcast.operators import splits as sp
 from loadcast.operators import weather as wx
 from loadcast.operators import windows as wn
-from loadcast.plans.cleaning import GRID_SERIES_CTE, HOURLY_SERIES_CTE, filled_series, hourly_series
+from loadcast.plans.cleaning import GRID_SERIES_CTE, HOURLY_SERIES_CTE, filled_series, hourly_series, real_buildings
 from loadcast.sources.tables import Tables
 
 SEED = 0
 
 
-def _filled(spark, root):
-    return filled_series(spark, root).select("building_id", "year", "hour", "load")
+def _filled(spark, root, buildings=None):
+    return filled_series(spark, root, buildings).select("building_id", "year", "hour", "load")
 
 
 def time_features(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +226,7 @@ def keep_buildings(spark: SparkSession, root: str, names=KEPT_NAMES) -> DataFram
     cat = Tables(spark, root).building_catalog
     allowed = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "building_name string")
     ids = cat.join(F.broadcast(allowed), "building_name", "left_semi").select("building_id")
-    return _filled(spark, root).join(ids, "building_id", "left_semi").select("building_id", "hour", "load")
+    return _filled(spark, root, ids).select("building_id", "hour", "load")
 
 
 KEEP_BUILDINGS_SQL = "WITH " + GRID_SERIES_CTE + """
@@ -236,9 +236,7 @@ WHERE building_id IN (SELECT building_id FROM building_catalog
 
 
 def _real_filled(spark, root):
-    cat = Tables(spark, root).building_catalog
-    real = cat.filter(~F.col("dataset").startswith("sim_")).select("building_id")
-    return _filled(spark, root).join(real, "building_id", "left_semi")
+    return _filled(spark, root, real_buildings(spark, root))
 
 
 def eligible_series(spark: SparkSession, root: str, min_rows: int = 5040) -> DataFrame:

@@ -38,7 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder so that ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # the setting itself: getCheckpointDir() is a folder below it that no later session finds again
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -48,11 +49,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_path(spark: SparkSession, job: str, source: str) -> str:
+def input_state(spark: SparkSession, source: str) -> str:
+    """Names, sizes, file counts and change times of the tables in ``source``, without reading them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ""
+    tables = []
+    for entry in fs.listStatus(path):
+        size = fs.getContentSummary(entry.getPath())
+        tables.append((entry.getPath().getName(), size.getLength(), size.getFileCount(), entry.getModificationTime()))
+    return repr(sorted(tables))
+
+
+def work_path(spark: SparkSession, job: str, source: str, follow: bool = True) -> str:
     """A stable folder for the stored output of ``job`` run over the input folder ``source``.
 
-    The same job over the same input always maps to the same folder, which is what lets a rerun
-    find and skip the parts it already stored.
+    The same job over the same input always maps to the same folder, in later sessions too, which is
+    what lets a rerun find and skip the parts it already stored. Changed tables map to a new folder, so
+    nothing fitted or stored earlier hides them. With ``follow`` off the folder stays the same, for
+    jobs that pick up new rows themselves.
     """
-    tag = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:10]
+    state = input_state(spark, source) if follow else ""
+    tag = hashlib.md5((source.rstrip("/") + state).encode()).hexdigest()[:10]
     return f"{checkpoint_root(spark)}/loadcast/{job}-{tag}"

@@ -38,7 +38,7 @@ def _groups(pattern: str):
 
 
 def _stamp(col):
-    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return col.try_cast("timestamp_ntz")
 
 
 def _halfhour(lines: DataFrame) -> DataFrame:
@@ -67,11 +67,11 @@ def _watts(lines: DataFrame) -> DataFrame:
 
 def _wide(lines: DataFrame) -> DataFrame:
     header = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.transform(F.slice(F.split("line", ";"), 2, 1 << 20),
+        "file_name", F.transform(F.slice(F.split("line", ";"), 2, F.size(F.split("line", ";"))),
                                  lambda x: F.trim(F.regexp_replace(x, '"', ""))).alias("_names"))
     data = lines.filter(F.col("line").rlike(WIDE) & (F.col("line_no") > 1))
     data = data.select("file_name", "line_no", _stamp(F.regexp_extract("line", WIDE, 1)).alias("ts"),
-                       F.slice(F.split("line", ";"), 2, 1 << 20).alias("_vals"))
+                       F.slice(F.split("line", ";"), 2, F.size(F.split("line", ";"))).alias("_vals"))
     j = data.join(F.broadcast(header), "file_name")
     x = j.select("file_name", "line_no", "ts", "_names", F.posexplode("_vals").alias("_i", "_v"))
     v = F.trim(F.regexp_replace("_v", ",", "."))
