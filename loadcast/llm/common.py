@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +21,6 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def matched(left: DataFrame, right: DataFrame, *names: str, how: str = "inner") -> DataFrame:
-    """Join on equal values in the named columns, nulls included, which the result has once.
-
-    The right side's keys get names of their own, so that both sides may come from the same table.
-    """
-    keys = {n: f"_{n}_key" for n in names}
-    on = reduce(lambda a, b: a & b, (F.col(n).eqNullSafe(F.col(k)) for n, k in keys.items()))
-    return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
-
-
 def packed(docs: DataFrame) -> Column:
     """The whole row as one struct, which keeps its columns apart from those an operator adds."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_doc")
