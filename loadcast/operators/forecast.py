@@ -63,17 +63,21 @@ def persistence_ensemble(frame: DataFrame) -> DataFrame:
 
 
 def persistence_models(frame: DataFrame, keys=("building_id",)) -> DataFrame:
-    """All three persistence models stacked into the ``forecasts`` layout with a ``model`` column."""
+    """All three persistence models stacked into the ``forecasts`` layout with a ``model`` column.
+
+    The three forecasts of a row come from one array, so the series are read and windowed once.
+    """
     mu, sigma = ensemble_moments(frame)
     base = [*keys, "origin_ts", "step", "y"]
     nul = F.lit(None).cast("double")
-    day = frame.select(F.lit("persist_day").alias("model"), *base, F.col(f"lag_{DAY}").alias("y_hat"),
-                       nul.alias("mu"), nul.alias("sigma"))
-    week = frame.select(F.lit("persist_week").alias("model"), *base, F.col(f"lag_{WEEK}").alias("y_hat"),
-                        nul.alias("mu"), nul.alias("sigma"))
-    gauss = frame.select(F.lit("gauss_avg").alias("model"), *base, mu.alias("y_hat"), mu.alias("mu"),
-                         sigma.alias("sigma"))
-    return day.unionByName(week).unionByName(gauss)
+
+    def model(name: str, y_hat: Column, mu: Column, sigma: Column) -> Column:
+        return F.struct(F.lit(name).alias("model"), y_hat.alias("y_hat"), mu.alias("mu"), sigma.alias("sigma"))
+
+    models = F.array(model("persist_day", F.col(f"lag_{DAY}"), nul, nul), model("persist_week", F.col(f"lag_{WEEK}"), nul, nul),
+                     model("gauss_avg", mu, mu, sigma))
+    rows = frame.select(*base, F.explode(models).alias("_m"))
+    return rows.select("_m.model", *base, "_m.y_hat", "_m.mu", "_m.sigma")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.special import gaussian_crps_sql
@@ -155,24 +155,43 @@ def categorical_rps(tokenized: DataFrame, token_values: list[float], by=("model"
     return ok.groupBy(*by).agg(F.avg(rps_expr(F.col("logits"), F.col("y_token"), token_values)).alias("rps"))
 
 
-def loss_summary(tokenized: DataFrame) -> DataFrame:
-    """Mean loss per model on stored values: mse for point models, Gaussian nll, or cross-entropy.
+def loss_summary(tokenized: DataFrame, by=()) -> DataFrame:
+    """Mean loss per model, and per ``by``, on stored values: mse, Gaussian nll or cross-entropy.
 
-    A model is Gaussian when it stores ``mu``, categorical when it stores ``logits``.
-    ``perplexity = exp(mean cross-entropy)`` for categorical models, null otherwise.
+    A model is Gaussian when it stores ``mu``, categorical when it stores ``logits``; ``n`` counts the rows
+    that have all inputs of its loss. ``perplexity = exp(mean cross-entropy)`` for categorical models,
+    null otherwise.
     """
     y, yh, mu, sg, lg = (F.col(c) for c in ("y", "y_hat", "mu", "sigma", "logits"))
-    e = y - yh
-    per_model = tokenized.groupBy("model").agg(
-        F.count(mu).alias("_mu"), F.count(lg).alias("_lg"),
-        F.avg(F.when(y.isNotNull() & yh.isNotNull(), e * e)).alias("_mse"),
-        F.avg(F.when(y.isNotNull() & mu.isNotNull() & sg.isNotNull(), gaussian_nll_expr(y, mu, sg))).alias("_nll"),
-        F.avg(F.when(lg.isNotNull() & F.col("y_token").isNotNull(),
-                     cross_entropy_expr(lg, F.col("y_token")))).alias("_ce"))
-    kind = F.when(F.col("_lg") > 0, "ce").when(F.col("_mu") > 0, "nll").otherwise("mse")
-    loss = F.when(F.col("_lg") > 0, F.col("_ce")).when(F.col("_mu") > 0, F.col("_nll")).otherwise(F.col("_mse"))
-    return per_model.select("model", kind.alias("loss_kind"), loss.alias("loss"),
-                            F.when(F.col("_lg") > 0, F.exp("_ce")).alias("perplexity"))
+    losses = {
+        "mse": F.when(y.isNotNull() & yh.isNotNull(), (y - yh) * (y - yh)),
+        "nll": F.when(y.isNotNull() & mu.isNotNull() & sg.isNotNull(), gaussian_nll_expr(y, mu, sg)),
+        "ce": F.when(lg.isNotNull() & F.col("y_token").isNotNull(), cross_entropy_expr(lg, F.col("y_token"))),
+    }
+    sums = [f(v).alias(f"_{f.__name__}_{k}") for k, v in losses.items() for f in (F.avg, F.count)]
+    per_group = tokenized.groupBy("model", *by).agg(F.count(mu).alias("_mu"), F.count(lg).alias("_lg"), *sums)
+    model = Window.partitionBy("model")
+    kind = F.when(F.sum("_lg").over(model) > 0, "ce").when(F.sum("_mu").over(model) > 0, "nll").otherwise("mse")
+
+    def of_kind(f: str) -> Column:
+        return F.coalesce(*[F.when(F.col("loss_kind") == k, F.col(f"_{f}_{k}")) for k in losses])
+
+    return per_group.withColumn("loss_kind", kind).select(
+        "model", *by, "loss_kind", of_kind("avg").alias("loss"), of_kind("count").alias("n"),
+        F.when(F.col("loss_kind") == "ce", F.exp("_avg_ce")).alias("perplexity"))
+
+
+def token_scores(tokenized: DataFrame, token_values: list[float]) -> DataFrame:
+    """Per forecast with logits: value of the likeliest token ``p``, cross-entropy ``ce`` and ``rps``.
+
+    Rows are scored before copies go, so the logits are never shuffled.
+    """
+    lg, true = F.col("logits"), F.col("y_token")
+    rows = with_softmax_terms(tokenized.filter(lg.isNotNull() & true.isNotNull()))
+    values = F.array(*[F.lit(float(v)) for v in token_values])
+    scored = rows.select(*FORECAST_KEY, "y", F.get(values, (F.array_position(lg, F.array_max(lg)) - 1).cast("int")).alias("p"),
+                         cross_entropy_expr(lg, true).alias("ce"), rps_expr(lg, true, token_values).alias("rps"))
+    return scored.dropDuplicates(list(FORECAST_KEY))
 
 
 def custom_metric(forecasts: DataFrame, error_fn: Callable[[Column, Column], Column], name: str,

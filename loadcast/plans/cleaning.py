@@ -7,7 +7,7 @@ tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.operators import readings as rd
@@ -288,3 +288,50 @@ def yearly_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 YEARLY_CSV_ROUND_TRIP_SQL = "WITH " + GRID_SERIES_CTE + """
 SELECT building_id, year, hour, load FROM filled"""
+
+
+def _seconds(start: Column, end: Column) -> Column:
+    """Seconds between naive stamps, whatever the session's time zone."""
+    gap = end - start
+    return sum((F.extract(F.lit(unit), gap) * n for unit, n in (("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))),
+               F.extract(F.lit("DAY"), gap) * 86400).cast("double")
+
+
+def audit_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter, before cleaning: repeats, corrections, missing values, usual interval, gaps and delays."""
+    t = Tables(spark, root)
+    arrivals = t.meter_readings.groupBy("building_id", "ts", "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("energy_kwh").alias("low"), F.max("energy_kwh").alias("high"))
+    stamps = arrivals.groupBy("building_id", "ts").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("arrivals"), F.max("loaded_at").alias("last"),
+        F.max_by("high", "loaded_at").alias("current"), F.min("low").alias("low"), F.max("high").alias("high"))
+    before = F.lag("ts").over(Window.partitionBy("building_id").orderBy("ts"))
+    meters = stamps.withColumn("step", _seconds(before, F.col("ts"))).groupBy("building_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("stamps"), (F.sum("rows") - F.sum("arrivals")).alias("repeated"),
+        F.count_if(F.col("arrivals") > 1).alias("corrected"), F.count_if(F.col("current").isNull()).alias("missing"),
+        F.mode("step", True).alias("interval_s"), F.max("step").alias("longest_gap_s"),
+        F.max(_seconds(F.col("ts"), F.col("last"))).alias("longest_delay_s"), (F.min("low") == F.max("high")).alias("constant"))
+    catalog = t.building_catalog.select("building_id", "dataset")
+    counts = ("rows", "stamps", "repeated", "corrected", "missing")
+    return catalog.join(meters, "building_id", "full").select(
+        "dataset", "building_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        "interval_s", "longest_gap_s", "longest_delay_s", "constant")
+
+
+AUDIT_RAW_READINGS_SQL = """
+WITH st AS (
+  SELECT building_id, ts, count(*) AS n, count(DISTINCT loaded_at) AS k, arg_max(coalesce(energy_kwh, -1e300), loaded_at) AS cur,
+         max(loaded_at) AS last, min(energy_kwh) AS lo, max(energy_kwh) AS hi FROM meter_readings GROUP BY building_id, ts),
+sp AS (SELECT *, epoch(ts - lag(ts) OVER (PARTITION BY building_id ORDER BY ts)) AS step FROM st),
+md AS (
+  SELECT building_id, step FROM (
+    SELECT building_id, step, row_number() OVER (PARTITION BY building_id ORDER BY count(*) DESC, step) AS r
+    FROM sp WHERE step IS NOT NULL GROUP BY building_id, step) WHERE r = 1),
+m AS (
+  SELECT building_id, sum(n) AS rows, count(*) AS stamps, sum(n - k) AS repeated, count(*) FILTER (WHERE k > 1) AS corrected,
+         count(*) FILTER (WHERE cur = -1e300) AS missing, max(step) AS gap, max(epoch(last - ts)) AS delay, min(lo) = max(hi) AS constant
+  FROM sp GROUP BY building_id)
+SELECT b.dataset, building_id, CAST(coalesce(rows, 0) AS BIGINT) AS rows, coalesce(stamps, 0) AS stamps,
+  CAST(coalesce(repeated, 0) AS BIGINT) AS repeated, coalesce(corrected, 0) AS corrected, coalesce(missing, 0) AS missing,
+  md.step AS interval_s, gap AS longest_gap_s, delay AS longest_delay_s, constant
+FROM building_catalog b FULL JOIN m USING (building_id) LEFT JOIN md USING (building_id)"""

@@ -79,10 +79,23 @@ CALENDAR_ONE_HOT_SQL = "WITH " + GRID_SERIES_CTE + "\nSELECT building_id, hour,
 ) + "\nFROM filled"
 
 
+def real_building_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar features and site temperature of every clean hour of the real buildings; unknown is 0."""
+    t = Tables(spark, root)
+    weather = wx.interpolate_weather(t.site_weather.select("site", "ts", "temperature"), "site", variables=("temperature",))
+    sites = t.building_catalog.select("building_id", "site")
+    rows = _filled(spark, root, real_buildings(spark, root)).select("building_id", "hour", "load").join(sites, "building_id", "left")
+    rows = rows.join(weather.select("site", F.col("ts").alias("hour"), "temperature"), ["site", "hour"], "left")
+    featured = ft.calendar_one_hot(ft.cyclic_features(rows))
+    return featured.select("building_id", "hour", "load", "hour_x", "hour_y", "month_x", "month_y", *ft.ONE_HOT_COLUMNS,
+                           F.coalesce("temperature", F.lit(0.0)).alias("temperature"))
+
+
 def feature_set(spark: SparkSession, root: str, kind: str = "engineered") -> DataFrame:
-    """Model input per simulated hour, from the corpus and its county weather.
+    """Model input per hour: simulated buildings from the corpus, with their county's weather.
 
-    ``engineered``: load, hour and month cycles, the 45 calendar flags and raw temperature.
+    ``engineered``: load, hour and month cycles, the 45 calendar flags and raw temperature; real
+    buildings are included, with their site's temperature.
     ``sequence``: standardized Box-Cox load, scaled calendar fields, normalized area coordinates,
     building type code and standardized temperature.
     """
@@ -92,7 +105,7 @@ def feature_set(spark: SparkSession, root: str, kind: str = "engineered") -> Dat
     rows = join_county_weather(spark, root).select("building_id", "hour", F.col("energy_kwh").alias("load"),
                                                    "temperature")
     if kind == "engineered":
-        return ft.calendar_one_hot(ft.cyclic_features(rows))
+        return ft.calendar_one_hot(ft.cyclic_features(rows)).unionByName(real_building_features(spark, root))
     if kind != "sequence":
         raise ValueError("kind must be 'engineered' or 'sequence'")
     p = cp.boxcox_params(spark, root)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import metrics as mt
 from loadcast.operators import ranks
 from loadcast.operators import sampling as sm
-from loadcast.plans import cleaning, features, ingest
+from loadcast.plans import cleaning, features, ingest, scoring
 from loadcast.session import work_path
 
 
@@ -76,3 +76,28 @@ def test_loss_names(spark):
         "logits": F.lit(None).cast("array<double>"), "y_token": F.lit(None).cast("int"), "building_id": F.lit(1),
         "origin_ts": F.lit("2018-01-01").cast("timestamp_ntz"), "step": F.lit(0)})
     assert {r["model"]: r["loss_kind"] for r in mt.loss_summary(df).collect()} == {"p": "mse", "g": "nll"}
+
+
+def test_step_losses_average_to_the_model_losses(spark, small_root):
+    whole = {r["model"]: (r["loss_kind"], r["loss"]) for r in scoring.loss_summary(spark, small_root).collect()}
+    steps = scoring.loss_by_step(spark, small_root).groupBy("model", "loss_kind").agg((F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"))
+    got = {r["model"]: (r["loss_kind"], r["loss"]) for r in steps.collect()}
+    assert got.keys() == whole.keys()
+    assert all(got[m][0] == whole[m][0] and got[m][1] == pytest.approx(whole[m][1]) for m in whole)
+
+
+def test_token_validation_agrees_with_the_summary(spark, small_root):
+    rows = scoring.token_validation(spark, small_root).collect()
+    (everything,) = [r for r in rows if r["building_type"] == "all" and r["step"] is None]
+    (summary,) = [r for r in scoring.loss_summary(spark, small_root).collect() if r["loss_kind"] == "ce"]
+    assert everything["perplexity"] == pytest.approx(summary["perplexity"])
+    assert everything["n"] == sum(r["n"] for r in rows if r["building_type"] == "all" and r["step"] is not None)
+    assert len({(r["building_type"], r["step"]) for r in rows}) == len(rows) and everything["nmae"] > 0
+
+
+def test_real_features_have_a_row_per_clean_hour(spark, small_root):
+    got = features.real_building_features(spark, small_root).cache()
+    clean = cleaning.filled_series(spark, small_root, cleaning.real_buildings(spark, small_root))
+    assert got.count() == clean.count() == got.select("building_id", "hour").distinct().count()
+    assert got.where("temperature != 0").count() > 0
+    assert got.where("temperature is null or dow_0 + dow_1 + dow_2 + dow_3 + dow_4 + dow_5 + dow_6 != 1").count() == 0
