@@ -92,7 +92,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24)
     lines = document_lines(docs, min_chars)
     signed = checkpointed(lines.select("doc_id", "pos", "line_id", signature(shingles(F.col("line"))).alias("minima")))
     links = similar(checkpointed(candidates(signed)), lines, threshold)
-    classes = connected_components(links)
+    classes, _ = checked_broadcast(connected_components(links))
     placed = signed.join(classes, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "pos", F.coalesce("root", "line_id").alias("class_id"))
     rank = F.coalesce("doc_id", F.lit(LAST)).alias("rank")
