@@ -98,5 +98,5 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24)
     rank = F.coalesce("doc_id", F.lit(LAST)).alias("rank")
     first = placed.groupBy("class_id", rank).agg(F.min("pos").alias("pos"), F.count("*").alias("n")).groupBy("class_id").agg(
         F.min("rank").alias("first_doc"), F.min_by("pos", "rank").alias("first_pos"), F.sum("n").alias("n"))
-    return placed.join(checkpointed(first.where("n > 1")), "class_id").where((rank != F.col("first_doc")) | (F.col("pos") != F.col("first_pos"))).select(
+    return placed.join(first.where("n > 1"), "class_id").where((rank != F.col("first_doc")) | (F.col("pos") != F.col("first_pos"))).select(
         "doc_id", "pos", "class_id")
