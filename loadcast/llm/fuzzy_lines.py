@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed
+from loadcast.llm.common import checkpointed, stored
 from loadcast.llm.components import connected_components
 from loadcast.operators.joins import checked_broadcast
 
@@ -35,8 +35,12 @@ def shingles(line: Column) -> Column:
 
 
 def signature(hashes: Column) -> Column:
-    """The smallest different hashes in ascending order, which similar lines mostly have in common."""
-    return F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 3 * SIGNATURE)), 1, SIGNATURE)
+    """The smallest different hashes in ascending order, which similar lines mostly have in common.
+
+    Their upper halves are enough to find candidates, and take half the space in storage and shuffles.
+    """
+    smallest = F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 3 * SIGNATURE)), 1, SIGNATURE)
+    return F.transform(smallest, lambda h: F.shiftright(h, 32).cast("int"))
 
 
 def band_keys(minima: Column) -> Column:
@@ -90,7 +94,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24)
     share a doc_id count as one document. An empty table gives an empty result.
     """
     lines = document_lines(docs, min_chars)
-    signed = checkpointed(lines.select("doc_id", "pos", "line_id", signature(shingles(F.col("line"))).alias("minima")))
+    signed = stored(lines.select("doc_id", "pos", "line_id", signature(shingles(F.col("line"))).alias("minima")), "signed_lines")
     links = similar(checkpointed(candidates(signed)), lines, threshold)
     classes, _ = checked_broadcast(connected_components(links))
     placed = signed.join(classes, F.col("line_id") == F.col("node"), "left").select(
