@@ -80,6 +80,45 @@ def persistence_models(frame: DataFrame, keys=("building_id",)) -> DataFrame:
     return rows.select("_m.model", *base, "_m.y_hat", "_m.mu", "_m.sigma")
 
 
+def last_week(series: DataFrame) -> DataFrame:
+    """``(building_id, last, loads)`` of the buildings with at least a week from first to last hour.
+
+    ``loads`` maps hours before the last one to the load then. Each building-year is cut to its last week
+    before the years of a building meet.
+    """
+    newest = F.slice(F.sort_array(F.collect_list(F.struct("hour", "load")), asc=False), 1, WEEK)
+    years = series.groupBy(*SEGMENT).agg(F.min("hour").alias("first"), F.max("hour").alias("last"), newest.alias("tail"))
+    whole = years.groupBy("building_id").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                             F.flatten(F.collect_list("tail")).alias("tail"))
+
+    def back(x: Column) -> Column:
+        hours = F.datediff(F.col("last"), x["hour"]) * 24 + F.hour("last") - F.hour(x["hour"])
+        return F.struct(hours.alias("back"), x["load"].alias("load"))
+
+    return (whole.filter(F.col("first") <= F.timestamp_add("HOUR", F.lit(1 - WEEK), F.col("last")))
+            .select("building_id", "last", F.map_from_entries(F.transform("tail", back)).alias("loads")))
+
+
+def best_persistence(scores: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """``(building_id, model)``: each building's persistence model with the lowest ``value``; near-ties go to the simplest."""
+    names = ("persist_day", "persist_week", "gauss_avg")
+    wide = scores.groupBy("building_id").agg(*[F.min(F.when(F.col("model") == m, F.col("value"))).alias(m) for m in names])
+    near = F.least(*names) + tolerance
+    return wide.select("building_id", F.when(F.col(names[0]) <= near, names[0]).when(F.col(names[1]) <= near, names[1])
+                       .otherwise(names[2]).alias("model"))
+
+
+def next_day(recent: DataFrame, models: DataFrame) -> DataFrame:
+    """The 24 hours after each building's last one, forecast by its model; hours without a load count as 0."""
+    steps = recent.join(models, "building_id", "left").withColumn("model", F.coalesce("model", F.lit("gauss_avg"))).withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1))))
+    same_hour = [F.coalesce(F.try_element_at("loads", F.lit(DAY * day - 1) - F.col("step")), F.lit(0.0)) for day in range(1, 8)]
+    y_hat = (F.when(F.col("model") == "persist_day", same_hour[0]).when(F.col("model") == "persist_week", same_hour[-1])
+             .otherwise(sum(same_hour[1:], same_hour[0]) / len(same_hour)))
+    return steps.select("building_id", "step", F.timestamp_add("HOUR", F.col("step") + 1, F.col("last")).alias("hour"), "model",
+                        y_hat.alias("y_hat"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Linear maps fitted in closed form
 # ---------------------------------------------------------------------------------------------

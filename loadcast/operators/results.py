@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.operators import ranks
+from loadcast.operators.joins import matched
+from loadcast.session import checkpoint_root
 
 RUN_KEY = ("experiment", "model", "dataset", "building_id")
 NORMALIZED = ("cvrmse", "nmae", "nmbe")
@@ -95,3 +97,45 @@ def leaderboard(medians: DataFrame, intervals: DataFrame) -> DataFrame:
     return j.select("experiment", "building_type", "model", "metric",
                     (F.col("median") * pct).alias("median"), (F.col("lower") * pct).alias("lower"),
                     (F.col("upper") * pct).alias("upper"))
+
+
+def model_comparison(scores: DataFrame) -> DataFrame:
+    """Wins, ties and median difference of every two models over the buildings both were scored on.
+
+    ``scores`` holds one value per experiment, building and model. A building's models are few, so they
+    meet in one row and their pairs are formed there; only the pairs' differences are shuffled again.
+    """
+    building = ("experiment", "building_type", "dataset", "building_id")
+    pair = ("experiment", "building_type", "model", "rival")
+    models = scores.groupBy(*building).agg(F.collect_list(F.struct("model", "value")).alias("_m"))
+    sides = models.withColumn("_a", F.explode("_m")).withColumn("_b", F.explode("_m")).filter("_a.model != _b.model")
+    checkpoint_root(scores.sparkSession)
+    met = sides.select("experiment", "building_type", F.col("_a.model").alias("model"), F.col("_b.model").alias("rival"),
+                       (F.col("_a.value") < F.col("_b.value")).alias("wins"), (F.col("_a.value") == F.col("_b.value")).alias("ties"),
+                       (F.col("_a.value") - F.col("_b.value")).alias("difference")).checkpoint()
+    counts = met.groupBy(*pair).agg(F.count(F.lit(1)).alias("buildings"), F.count_if("wins").alias("wins"),
+                                    F.count_if("ties").alias("ties"))
+    medians = ranks.exact_median(met, pair, "difference").drop("n").withColumnRenamed("median", "median_difference")
+    return matched(counts, medians, *pair)
+
+
+def experiments_side_by_side(results: DataFrame, experiments=("transfer", "zero_shot"), reps: int = 50000,
+                             seed: int = 0) -> DataFrame:
+    """Medians, intervals and counts of several experiments in columns of their own.
+
+    Real and simulated buildings are told apart as ``population``. Normalized metrics are in percent. An
+    experiment without scores for a row has a count of 0 and nulls.
+    """
+    row = ("population", "building_type", "model", "metric")
+    population = F.when(F.col("dataset").startswith("sim_"), "simulated").otherwise("real")
+    scored = (scored_rows(results.filter(F.col("experiment").isin(list(experiments)))).withColumn("population", population)
+              .select("experiment", *row, "value"))
+    keys = ("experiment", *row)
+    both = matched(ranks.exact_median(scored, keys, "value"), ranks.bootstrap_median_interval(scored, keys, "value", reps, seed), *keys)
+    percent = F.when(F.col("metric").isin(list(NORMALIZED)), 100.0).otherwise(1.0)
+    columns = []
+    for name in experiments:
+        here = F.col("experiment") == name
+        columns += [F.max(F.when(here, F.col(c) * percent)).alias(f"{name}_{c}") for c in ("median", "lower", "upper")]
+        columns.append(F.coalesce(F.max(F.when(here, F.col("n"))), F.lit(0)).cast("long").alias(f"{name}_n"))
+    return both.groupBy(*row).agg(*columns)

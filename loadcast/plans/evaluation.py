@@ -15,9 +15,9 @@ from loadcast.operators import metrics as mt
 from loadcast.operators import results as rs
 from loadcast.operators import sampling as sm
 from loadcast.operators import windows as wn
-from loadcast.plans.cleaning import filled_series
+from loadcast.plans.cleaning import GRID_SERIES_CTE, filled_series
 from loadcast.plans.forecasting import WINDOWS_CTE, real_split_series, split_windows
-from loadcast.session import work_path
+from loadcast.session import checkpoint_root, work_path
 from loadcast.sources.sinks import write_partitions
 from loadcast.sources.tables import Tables
 
@@ -121,6 +121,41 @@ def _crps_sql() -> str:
 ZERO_SHOT_EVALUATION_SQL = ZERO_SHOT_EVALUATION_SQL.replace("CRPS_EXPR", _crps_sql())
 
 
+def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """The coming day of every building, by the persistence model that did best in its own backtest.
+
+    The forecasts are stored; a rerun on the same readings replaces them.
+    """
+    checkpoint_root(spark)
+    series = filled_series(spark, root)
+    state = mt.score_state(zero_shot_forecasts(spark, root)).checkpoint()
+    scores = per_building_scores(None, Tables(spark, root).building_catalog, state).filter("metric = 'cvrmse'")
+    path = work_path(spark, "next_day", root)
+    fc.next_day(fc.last_week(series), fc.best_persistence(scores)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+FORECAST_NEXT_DAY_SQL = f"""
+WITH scores AS ({ZERO_SHOT_EVALUATION_SQL}),
+best AS (
+  SELECT building_id, min(value) FILTER (model = 'persist_day') AS d, min(value) FILTER (model = 'persist_week') AS w,
+         min(value) AS least FROM scores WHERE metric = 'cvrmse' GROUP BY building_id),
+{GRID_SERIES_CTE},
+ends AS (SELECT building_id, max(hour) AS last FROM filled GROUP BY building_id HAVING min(hour) <= max(hour) - INTERVAL 167 HOUR),
+ahead AS (
+  SELECT building_id, step, last + (step + 1) * INTERVAL 1 HOUR AS hour,
+         CASE WHEN d <= least + 1e-9 THEN 'persist_day' WHEN w <= least + 1e-9 THEN 'persist_week' ELSE 'gauss_avg' END AS model
+  FROM ends LEFT JOIN best USING (building_id) CROSS JOIN (SELECT unnest(range(24))::INTEGER AS step)),
+past AS (
+  SELECT a.*, day, coalesce(f.load, 0.0) AS load
+  FROM ahead a CROSS JOIN (SELECT unnest(range(1, 8)) AS day)
+  LEFT JOIN filled f ON f.building_id = a.building_id AND f.hour = a.hour - day * INTERVAL 1 DAY)
+SELECT building_id, step, hour, model,
+       CASE model WHEN 'persist_day' THEN max(load) FILTER (day = 1) WHEN 'persist_week' THEN max(load) FILTER (day = 7)
+                  ELSE avg(load) END AS y_hat
+FROM past GROUP BY building_id, step, hour, model"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Transfer: fit on each building's first 180 days, score its next 180
 # ---------------------------------------------------------------------------------------------

@@ -110,3 +110,24 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Models by building type and metric with median and interval; normalized metrics in percent."""
     rows = ranked_results(spark, root)
     return rs.leaderboard(rs.median_scores(rows), rs.bootstrap_interval(rows))
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair of models on the buildings both were scored on: who has the lower cvrmse how often, and by how much."""
+    return rs.model_comparison(ranked_results(spark, root).filter("metric = 'cvrmse'")).select(
+        "experiment", "building_type", "model", "rival", "buildings", "wins", "ties", "median_difference")
+
+
+MODEL_COMPARISON_SQL = "WITH " + LATEST_CTE + """,
+c AS (SELECT * FROM kept WHERE metric = 'cvrmse')
+SELECT a.experiment, a.building_type, a.model, b.model AS rival, count(*) AS buildings,
+       count(*) FILTER (a.value < b.value) AS wins, count(*) FILTER (a.value = b.value) AS ties,
+       median(a.value - b.value) AS median_difference
+FROM c a JOIN c b ON a.experiment = b.experiment AND a.building_type = b.building_type AND a.dataset = b.dataset
+ AND a.building_id = b.building_id AND a.model <> b.model
+GROUP BY 1, 2, 3, 4"""
+
+
+def transfer_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Medians of the transfer backtest next to the zero-shot ones, real and simulated buildings apart."""
+    return rs.experiments_side_by_side(ranked_results(spark, root))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import splits as sp
 from loadcast.operators import weather as wx
+from loadcast.operators.series import interpolate_linear
 from loadcast.plans.corpus import CORPUS_CTE, hourly_corpus
 from loadcast.session import work_path
+from loadcast.sources.files import read_station_csv
 from loadcast.sources.tables import Tables
 
 WEATHER_COLS = ("station_id", "ts", *wx.VARIABLES)
@@ -109,3 +111,18 @@ def join_site_weather(series: DataFrame, catalog: DataFrame, site_weather: DataF
     wx_ = site_weather.select("site", F.col("ts").alias("hour"), "temperature")
     return series.join(sites, "building_id").join(wx_, ["site", "hour"], "left").select(
         "building_id", "site", "hour", "load", "temperature")
+
+
+def import_weather_files(spark: SparkSession, county_files: str, site_files: str) -> DataFrame:
+    """County and site weather files as one hourly table of temperature and humidity, one row per file row.
+
+    County files hold both. Site files hold the dew point instead: their gaps are filled per site, then
+    humidity follows from temperature and dew point.
+    """
+    county = read_station_csv(spark, county_files, ("temperature", "humidity"))
+    site = interpolate_linear(read_station_csv(spark, site_files, ("temperature", "dew_point")), ["station"], "ts",
+                              ["temperature", "dew_point"])
+    site = site.withColumn("humidity", wx.relative_humidity(F.col("temperature"), F.col("dew_point")))
+    columns = ("station", "ts", "temperature", "humidity")
+    return county.select(F.lit("county").alias("source"), *columns).unionByName(
+        site.select(F.lit("site").alias("source"), *columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
-    "building_catalog", "meter_readings", "county_weather", "puma_centroids", "tract_lookup",
+    "building_catalog", "meter_readings", "county_weather", "site_weather", "puma_centroids", "tract_lookup",
     "withheld_pumas", "load_codebook", "model_forecasts", "metric_results", "out_of_range_list",
     "export_lines",
 )

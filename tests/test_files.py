@@ -72,3 +72,39 @@ def test_yearly_csv_round_trip(spark, scratch):
     files.write_yearly_csv(df, f"{scratch}/yearly")
     back = files.read_yearly_csv(spark, f"{scratch}/yearly")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_area_files_take_their_place_from_folders(spark, scratch):
+    row = {"building_id": [7], "ts": pa.array(stamps(1), pa.timestamp("us")), "energy_kwh": pa.array([None], pa.float64())}
+    for folder in ("Rel_A/x/by_puma_west/upgrade=0/puma=0042", "Rel_B/loose"):
+        os.makedirs(f"{scratch}/areas/{folder}")
+        pq.write_table(pa.table(row), f"{scratch}/areas/{folder}/a.parquet")
+    got = {tuple(r) for r in files.read_area_files(spark, f"{scratch}/areas").collect()}
+    assert got == {("Rel_A", "west", "0042", 7, T0, None), ("Rel_B", None, None, 7, T0, None)}
+
+
+def test_station_files_are_read_by_header_name(spark, scratch):
+    texts = {"007": "ts,wind,temperature\n2018-01-01 01:00:00,9,1.5\n2018-01-01 01:00:00,9,\n",
+             "B": "temperature,humidity,ts\n2.5,80,2018-01-01T02:00:00.000\n"}
+    for station, text in texts.items():
+        os.makedirs(f"{scratch}/stations/station={station}")
+        with open(f"{scratch}/stations/station={station}/part.csv", "w") as f:
+            f.write(text)
+    got = {tuple(r) for r in files.read_station_csv(spark, f"{scratch}/stations", ("temperature", "humidity")).collect()}
+    one, two = dt.datetime(2018, 1, 1, 1), dt.datetime(2018, 1, 1, 2)
+    assert got == {("007", one, 1.5, None), ("007", one, None, None), ("B", two, 2.5, 80.0)}
+
+
+def test_weather_import_derives_humidity_of_sites_only(spark, scratch):
+    from loadcast.plans.weather import import_weather_files
+
+    county = "ts,temperature,humidity\n2018-01-01 01:00:00,5,\n"
+    site = "dew_point,ts,temperature\n,2018-01-01 01:00:00,3\n4,2018-01-01 02:00:00,4\n,2018-01-01 03:00:00,4\n"
+    for kind, text in (("county", county), ("site", site)):
+        os.makedirs(f"{scratch}/{kind}/station=s")
+        with open(f"{scratch}/{kind}/station=s/part.csv", "w") as f:
+            f.write(text)
+    rows = import_weather_files(spark, f"{scratch}/county", f"{scratch}/site").orderBy("source", "ts").collect()
+    # a missing county humidity stays missing; a site's dew point is unknown at first and repeats at the end
+    assert [(r["source"], r["temperature"], r["humidity"]) for r in rows] == [
+        ("county", 5.0, None), ("site", 3.0, None), ("site", 4.0, 100.0), ("site", 4.0, 100.0)]
