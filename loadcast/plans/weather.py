@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import splits as sp
 from loadcast.operators import weather as wx
 from loadcast.operators.series import interpolate_linear
+from loadcast.plans.cleaning import GRID_SERIES_CTE, filled_series, real_buildings
 from loadcast.plans.corpus import CORPUS_CTE, hourly_corpus
 from loadcast.session import work_path
 from loadcast.sources.files import read_station_csv
@@ -105,12 +106,19 @@ def area_mean_weather(grid: DataFrame, boxes: DataFrame) -> DataFrame:
     return wx.area_mean_weather(grid, boxes).select("site", "ts", "temperature", "cells")
 
 
-def join_site_weather(series: DataFrame, catalog: DataFrame, site_weather: DataFrame) -> DataFrame:
-    """Site weather left-joined to each real meter hour of that site by timestamp."""
-    sites = catalog.filter(F.col("site").isNotNull()).select("building_id", "site")
-    wx_ = site_weather.select("site", F.col("ts").alias("hour"), "temperature")
-    return series.join(sites, "building_id").join(wx_, ["site", "hour"], "left").select(
-        "building_id", "site", "hour", "load", "temperature")
+def join_site_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every hour of the real meters with the temperature and dew point at its site, null where none was taken."""
+    t = Tables(spark, root)
+    series = filled_series(spark, root, real_buildings(spark, root)).select("building_id", "hour", "load")
+    weather = wx.one_row_per_hour(t.site_weather, "site").withColumnRenamed("ts", "hour")
+    return series.join(t.building_catalog.select("building_id", "site"), "building_id").join(weather, ["site", "hour"], "left").select(
+        "building_id", "site", "hour", "load", "temperature", "dew_point")
+
+
+JOIN_SITE_WEATHER_SQL = "WITH " + GRID_SERIES_CTE + """
+SELECT f.building_id, b.site, f.hour, f.load, w.temperature, w.dew_point
+FROM filled f JOIN building_catalog b USING (building_id) LEFT JOIN site_weather w ON w.site = b.site AND w.ts = f.hour
+WHERE NOT starts_with(b.dataset, 'sim_')"""
 
 
 def import_weather_files(spark: SparkSession, county_files: str, site_files: str) -> DataFrame:
