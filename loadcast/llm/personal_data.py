@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: The characters of an address before its at sign, and the part from there on.
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -34,9 +37,9 @@ WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 #: Runs of at least four spelled digits, an at sign in brackets or between a name and a spelled-out domain, and a dot in either form.
 SPELLED = re.compile(rf"""(?ix)
     \b (?P<digits> (?:{WORD}) (?: [\x20-]+ (?:{WORD}|[0-9]) ){{3,}} ) \b
-    | (?P<at> \x20* [\[({{<] \x20* (?:{AT_WORDS}|@) \x20* [\])}}>] \x20*
+    | (?P<at> (?:(?<!\x20)\x20+)? [\[({{<] \x20* (?:{AT_WORDS}|@) \x20* [\])}}>] \x20*
             | (?<=[a-z0-9]) \x20+ (?:{AT_WORDS}) \x20+ (?= [a-z0-9-]+ \x20* [\[({{<]? \x20* (?:{DOT_WORDS}) \b ) )
-    | (?P<dot> \x20* [\[({{<] \x20* (?:{DOT_WORDS}|\.) \x20* [\])}}>] \x20*
+    | (?P<dot> (?:(?<!\x20)\x20+)? [\[({{<] \x20* (?:{DOT_WORDS}|\.) \x20* [\])}}>] \x20*
              | (?<=[a-z0-9]) \x20+ (?:{DOT_WORDS}) \x20+ (?=[a-z0-9]) )""")
 ONE_DIGIT = re.compile(rf"(?i){WORD}|[0-9]")
 HINTS = (*DOT_WORDS.split("|"), "(at)", "[at]", "{at}", "<at>", "(.)", "[.]", "(@)", "[@]", "arroba", "arobase")
@@ -48,11 +51,23 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, found from the at sign to both sides so that long runs without one cost nothing."""
+    done = 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1] in NAME:
+            start -= 1
+        if start < m.start():
+            yield start, m.end()
+            done = m.end()
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, stop)`` of undisguised personal data."""
-    spans = [(0, *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    spans = [(0, *span) for span in email_spans(text)]
     for m in IP.finditer(text):
-        if all(int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) < 4 and int(p) <= 255 for p in (p.lstrip("0") or "0" for p in m.group().split("."))):
             spans.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
