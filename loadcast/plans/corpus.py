@@ -17,7 +17,7 @@ from loadcast.operators import weather as wx
 from loadcast.operators.joins import matched
 from loadcast.plans.cleaning import HOURLY_SERIES_CTE
 from loadcast.session import work_path
-from loadcast.sources.sinks import append_partitions, path_exists, save_params, unstored
+from loadcast.sources.sinks import path_exists, record_finished, save_params, unfinished, write_partitions
 from loadcast.sources.tables import Tables
 
 CORPUS_PARTITIONS = ("dataset", "census_region", "puma_id")
@@ -62,13 +62,14 @@ def hourly_corpus(spark: SparkSession, root: str) -> DataFrame:
 def build_hourly_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Stores the simulated hourly corpus as Parquet partitioned by dataset, region and area.
 
-    Areas already stored are skipped, so a rerun after a stop only writes what is missing and
-    never duplicates an area; the stored corpus is returned.
+    Areas recorded as finished are skipped. After a stop, a rerun writes the others and replaces
+    what was stored of them, so no hour is lost or doubled; the stored corpus is returned.
     """
     path = work_path(spark, "hourly_corpus", root)
-    todo = unstored(spark, simulated_buildings(spark, root), path, CORPUS_PARTITIONS)
+    todo = unfinished(spark, simulated_buildings(spark, root), path, CORPUS_PARTITIONS)
     if todo.limit(1).count():
-        append_partitions(corpus_rows(spark, root, todo), path, CORPUS_PARTITIONS)
+        write_partitions(corpus_rows(spark, root, todo), path, CORPUS_PARTITIONS)
+        record_finished(todo, path, CORPUS_PARTITIONS)
     return spark.read.schema(CORPUS_SCHEMA).parquet(path).select(*CORPUS_COLS)
 
 

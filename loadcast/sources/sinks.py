@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from loadcast.operators.joins import matched
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,80 +25,47 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _unescape(spark: SparkSession, name: str) -> str:
-    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(name)
-
-
-def stored_partitions(spark: SparkSession, path: str, columns) -> list[tuple[str, ...]]:
-    """Values of the ``col=value`` partition folders present under ``path``.
-
-    Lists folder names only; a folder is present once the job that wrote it committed, since
-    uncommitted task output stays in the job's temporary folder.
-    """
+def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``column=n`` under ``path`` whose write was completed."""
     if not path_exists(spark, path):
         return []
     fs, root = _fs(spark, path)
-    found = [((), root)]
-    for col in columns:
-        nxt = []
-        for vals, p in found:
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith(f"{col}="):
-                    raw = name.split("=", 1)[1]
-                    nxt.append(((*vals, _unescape(spark, raw)), st.getPath()))
-        found = nxt
-    return [v for v, _ in found]
+    names = [entry.getPath().getName() for entry in fs.listStatus(root)]
+    return sorted(int(n.split("=", 1)[1]) for n in names
+                  if n.startswith(f"{column}=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
 
 
 def write_partitions(df: DataFrame, path: str, partition_by, mode: str = "overwrite") -> None:
     """Partitioned Parquet; in overwrite mode only the partitions present in ``df`` are replaced.
 
-    Rows are clustered by the partition columns first so each task writes few files.
+    Rows are clustered by the partition columns, so that each task writes few files. The rebalance hint lets
+    adaptive execution split a partition that is too large for one task and join small ones.
     """
     cols = list(partition_by)
-    (df.repartition(*cols).write.mode(mode)
+    (df.hint("rebalance", *cols).write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
-def unstored(spark: SparkSession, df: DataFrame, path: str, partition_by) -> DataFrame:
-    """Rows of ``df`` whose partition (by ``partition_by``) is not stored under ``path`` yet.
+def _record(path: str) -> str:
+    return f"{path.rstrip('/')}.finished"
 
-    Decided from the (small) list of stored partition folders, never by reading stored data.
-    """
-    cols = list(partition_by)
-    have = stored_partitions(spark, path, cols)
-    if not have:
-        return df
-    stored = spark.createDataFrame(have, ", ".join(f"_k_{c} string" for c in cols))
-    keyed = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)).alias(f"_k_{c}")
-                             for c in cols])
-    return keyed.join(F.broadcast(stored), [f"_k_{c}" for c in cols], "left_anti").drop(*[f"_k_{c}" for c in cols])
 
+def unfinished(spark: SparkSession, df: DataFrame, path: str, partition_by) -> DataFrame:
+    """Rows of ``df`` whose partition under ``path`` isn't recorded as finished yet.
 
-def append_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Appends ``df`` as new partition folders, rows clustered so each task writes few files."""
-    cols = list(partition_by)
-    df.repartition(*cols).write.mode("append").partitionBy(*cols).parquet(path)
+    Several tasks may write one partition, so after a stop a folder can exist without all of its files.
+    """
+    if not path_exists(spark, f"{_record(path)}/_SUCCESS"):
+        return df
+    return matched(df, spark.read.parquet(_record(path)), *partition_by, how="left_anti")
 
 
-def append_missing_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by) -> bool:
-    """Appends only the partitions of ``df`` not stored yet; a rerun never rewrites or doubles one."""
-    todo = unstored(spark, df, path, partition_by)
-    if not todo.limit(1).count():
-        return False
-    append_partitions(todo, path, partition_by)
-    return True
+def record_finished(df: DataFrame, path: str, partition_by) -> None:
+    """Record that the partitions named in ``df`` are completely stored under ``path``."""
+    df.select(*partition_by).distinct().write.mode("append").parquet(_record(path))
 
 
 def save_params(df: DataFrame, path: str) -> None:
     """Stores a small fitted-parameter table as one Parquet file."""
     df.coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def load_params(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -14,9 +14,10 @@ because "latest ``loaded_at`` wins" is associative and commutative.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcast.operators.readings import current_readings
-from loadcast.sources.sinks import is_file, path_exists
+from loadcast.sources.sinks import is_file, partition_numbers, path_exists
 
 KEY = ("building_id", "ts")
 VALUES = ("energy_kwh",)
@@ -54,18 +55,27 @@ class ReadingsUpsert:
         return q
 
     def current(self) -> DataFrame:
-        """One row per key with the values of its latest arrival across all batches."""
+        """One row per key with the values of its latest arrival: the last snapshot and the batches after it."""
+        columns = [*self.key, *self.values, self.order]
         if not path_exists(self.spark, self.batches):
             schema = "building_id bigint, ts timestamp_ntz, energy_kwh double, loaded_at timestamp_ntz"
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.parquet(self.batches).drop("batch_id")
-        return current_readings(stored, self.key, self.order, self.values).select(*self.key, *self.values, self.order)
+        stored, done = self.spark.read.parquet(self.batches), self.snapshot()
+        if done is not None:
+            snapshot = self.spark.read.parquet(f"{self.path}/snapshot/upto={done}")
+            stored = stored.filter(F.col("batch_id") > done).select(*columns).unionByName(snapshot.select(*columns))
+        return current_readings(stored, self.key, self.order, self.values).select(*columns)
 
-    def compact(self, version: int) -> str:
-        """Writes the current table as snapshot ``version`` and returns its folder."""
-        out = f"{self.path}/snapshot/v={version}"
-        self.current().write.mode("overwrite").parquet(out)
-        return out
+    def snapshot(self) -> int | None:
+        """The last batch that the newest complete snapshot holds."""
+        return max(partition_numbers(self.spark, f"{self.path}/snapshot", "upto"), default=None)
+
+    def compact(self, after: int = 1) -> None:
+        """Write a snapshot of the current table if at least ``after`` batches came since the last one."""
+        done = self.snapshot()
+        newer = [b for b in partition_numbers(self.spark, self.batches, "batch_id") if done is None or b > done]
+        if newer and len(newer) >= after:
+            self.current().write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={newer[-1]}")
 
 
 def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,10 +93,14 @@ def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def upsert_stream(spark: SparkSession, source_path: str, table_path: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the upsert over all files available at ``source_path``; returns the current table."""
+                  max_files_per_trigger: int | None = None, compact_after: int = 20) -> DataFrame:
+    """Runs the upsert over all files available at ``source_path``; returns the current table.
+
+    Every ``compact_after`` batches, a snapshot spares later reads the batches before it.
+    """
     schema = spark.read.parquet(source_path).schema
     table = ReadingsUpsert(spark, table_path)
     table.run(stream_files(spark, source_path, schema, max_files_per_trigger))
+    table.compact(compact_after)
     return table.current()
 

@@ -39,6 +39,13 @@ def test_streaming_upsert_is_batching_and_restart_safe(spark, scratch):
     assert got == {(1, h(0)): 1.5, (1, h(1)): 0.5, (2, h(0)): None, (3, h(5)): 4.0}
     table.run(stream_files(spark, f"{src}/part=*", schema, max_files_per_trigger=1))
     assert table.current().count() == 4
+    table.compact()
+    assert table.snapshot() is not None and table.current().count() == 4
+    spark.createDataFrame([(1, h(1), 0.7, h(24 * 62))], SCHEMA).coalesce(1).write.parquet(f"{src}/part=3")
+    table.run(stream_files(spark, f"{src}/part=*", schema, max_files_per_trigger=1))
+    assert {r["energy_kwh"] for r in table.current().filter("building_id = 1").collect()} == {1.5, 0.7}
+    got[(1, h(1))] = 0.7
+    batches.append([(1, h(1), 0.7, h(24 * 62))])
     everything = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
     want = {(r["building_id"], r["ts"]): r["energy_kwh"] for r in current_readings(everything).collect()}
     assert got == want
@@ -90,3 +97,19 @@ def test_unknown_area_fails_the_job(spark):
 def test_holdout_has_no_building_in_both_sets(spark, small_root):
     split = cp.corpus_holdout_split(spark, small_root)
     assert split.groupBy("building_id").agg(F.count_distinct("split").alias("k")).filter("k > 1").count() == 0
+
+
+def test_half_stored_area_is_replaced_and_finished_ones_are_skipped(spark, scratch):
+    from loadcast.sources.sinks import record_finished, unfinished, write_partitions
+
+    rows = spark.createDataFrame([(a, i) for a in ("x", "y", None) for i in range(50)], "area string, n int")
+    path = f"{scratch}/areas"
+    write_partitions(rows.where("area = 'x'"), path, ["area"])
+    record_finished(rows.where("area = 'x'"), path, ["area"])
+    write_partitions(rows.where("area IS NULL AND n < 20"), path, ["area"])  # stopped before all was written
+    todo = unfinished(spark, rows, path, ["area"])
+    assert {r["area"] for r in todo.select("area").distinct().collect()} == {"y", None}
+    write_partitions(todo, path, ["area"])
+    record_finished(todo, path, ["area"])
+    assert sorted(map(tuple, spark.read.parquet(path).select("area", "n").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert unfinished(spark, rows, path, ["area"]).count() == 0
