@@ -108,3 +108,11 @@ def test_weather_import_derives_humidity_of_sites_only(spark, scratch):
     # a missing county humidity stays missing; a site's dew point is unknown at first and repeats at the end
     assert [(r["source"], r["temperature"], r["humidity"]) for r in rows] == [
         ("county", 5.0, None), ("site", 3.0, None), ("site", 4.0, 100.0), ("site", 4.0, 100.0)]
+
+
+def test_wide_csv_round_trip_leaves_absent_hours_empty(spark, scratch):
+    rows = [("a", 1, stamps(2)[0], 0.1), ("a", 2, stamps(2)[1], 2.5), ("b", 3, stamps(1)[0], 1e-7)]
+    files.write_wide_csv(spark.createDataFrame(rows, "area string, building_id long, hour timestamp_ntz, load double"), f"{scratch}/out", "area")
+    back = files.read_wide_csv(spark, f"{scratch}/out")
+    assert back.count() == 5  # two buildings at two hours, and one at one
+    assert {tuple(r) for r in back.filter("load IS NOT NULL").collect()} == {(str(b), t, v) for _, b, t, v in rows}
