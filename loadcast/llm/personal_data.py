@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,7 +43,11 @@ SPELLED = re.compile(rf"""(?ix)
     | (?P<dot> (?:(?<!\x20)\x20+)? [\[({{<] \x20* (?:{DOT_WORDS}|\.) \x20* [\])}}>] \x20*
              | (?<=[a-z0-9]) \x20+ (?:{DOT_WORDS}) \x20+ (?=[a-z0-9]) )""")
 ONE_DIGIT = re.compile(rf"(?i){WORD}|[0-9]")
-HINTS = (*DOT_WORDS.split("|"), "(at)", "[at]", "{at}", "<at>", "(.)", "[.]", "(@)", "[@]", "arroba", "arobase")
+#: How every bracketed sign in SPELLED begins.
+BRACKETED = re.compile(rf"(?i)[\[({{<]\x20*(?:{AT_WORDS}|{DOT_WORDS}|[@.])")
+#: Letters that a pattern takes for i or s when it ignores case, but lower() does not.
+FOLDED = re.compile("[İıſ]")
+ONE_DIGIT_WORDS = frozenset(DIGIT_WORDS) | frozenset("0123456789")
 
 
 def luhn(digits: str) -> bool:
@@ -121,11 +126,18 @@ class Plain:
 
 
 def maybe_disguised(text: str) -> bool:
-    """A cheap test that passes every text with a disguise."""
-    if ANY_DISGUISED.search(text):
+    """A cheap test that passes every text with a disguise.
+
+    Each alternative of ``SPELLED`` needs a bracketed sign, a dot word, or two single digits in a row: the inner
+    ones of its four, which have spaces or hyphens on both sides.
+    """
+    if ANY_DISGUISED.search(text) or FOLDED.search(text) or BRACKETED.search(text):
         return True
     low = text.lower()
-    return any(h in low for h in HINTS) or sum(w in DIGIT_WORDS for w in low.replace("-", " ").split()) >= 3
+    if any(word in low for word in DOT_WORDS.split("|")):
+        return True
+    digits = list(map(ONE_DIGIT_WORDS.__contains__, low.replace("-", " ").split()))
+    return any(map(and_, digits, digits[1:]))
 
 
 def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
