@@ -16,13 +16,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ANY_DIGIT = re.compile(r"[0-9]")
+LETTERS = re.compile(r"[A-Za-z]+")
+SIGNS = re.compile(r"[+/_=-]+")
 #: Strings that may be random: 20 or more letters, digits and the signs of base64.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Random-looking strings that are no secrets: digests of the usual lengths, UUIDs and plain numbers.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 NUMBER = re.compile(r"[0-9+/_=-]+")
-#: Words, also in snake_case, kebab-case, camelCase or a path, with at most a number behind each.
+#: The form of words in snake_case, kebab-case, camelCase or a path, with at most a number behind each.
 IDENTIFIER = re.compile(r"(?:[A-Za-z]{3,}[0-9]{0,4}[+/_=-]*)+")
 KINDS = ("assign", "access", "hex", "random")
 #: How a byte-level vocabulary of this family splits text before merging.
@@ -47,19 +49,29 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def made_of_words(s: str, tokenizer: tiktoken.Encoding, max_ratio: float) -> bool:
+    """Whether ``s`` has the form of an identifier and its letters take few tokens, as those of words do.
+
+    Random strings often have that form too. Of words between signs, all but one have a token free, so short ones pass.
+    """
+    if ANY_DIGIT.search(s) and not IDENTIFIER.fullmatch(s):
+        return False
+    runs = LETTERS.findall(s)
+    tokens = sum(len(tokenizer.encode_ordinary(run)) for run in runs)
+    return sum(map(len, runs)) >= max_ratio * (tokens + 1 - len(SIGNS.split(s.strip("+/_=-"))))
+
+
 def random_spans(text: str, tokenizer: tiktoken.Encoding, max_ratio: float) -> list[tuple[int, int, int]]:
     """Strings that take more than one token per ``max_ratio`` characters, which language never does.
 
-    They hold both letters and digits; digests, UUIDs, numbers and identifiers are passed over.
+    Digests, UUIDs, numbers and identifiers made of words are passed over.
     """
-    if not ANY_DIGIT.search(text):
-        return []
     spans = []
     for m in CANDIDATE.finditer(text):
         s = m.group()
-        if any(p.fullmatch(s) for p in (DIGEST, UUID, NUMBER, IDENTIFIER)) or not ANY_DIGIT.search(s):
+        if any(p.fullmatch(s) for p in (DIGEST, UUID, NUMBER)):
             continue
-        if len(s) < max_ratio * len(tokenizer.encode_ordinary(s)):
+        if len(s) < max_ratio * len(tokenizer.encode_ordinary(s)) and not made_of_words(s, tokenizer, max_ratio):
             spans.append((m.start(), 3, m.end()))
     return spans
 
