@@ -56,12 +56,12 @@ def measure(text: str | None) -> tuple:
             repeated, repeated_words(words), hashes, [len(parts) for parts in lines])
 
 
-def quality_verdicts(docs: DataFrame, min_documents: int = 200, max_share: float = 0.01,
+def quality_verdicts(docs: DataFrame, min_documents: int = 5, max_share: float = 0.01,
                      max_removed: float = 0.7) -> DataFrame:
     """Judge every row of ``docs (doc_id, text, source)`` by its own counts and by its host's common lines.
 
-    A line is too common when more distinct texts of the same source hold it than ``min_documents``
-    and than ``max_share`` of that source's distinct texts. Exact copies count once, so a copied
+    A line is too common when more distinct texts of the same source hold it than ``max_share`` of that
+    source's distinct texts, at every size. ``min_documents`` only keeps chance repeats in small sources. Exact copies count once, so a copied
     document is not mistaken for a page template. A document is depleted when such lines make up more
     than ``max_removed`` of its words.
 
