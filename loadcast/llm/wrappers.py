@@ -6,7 +6,8 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,21 +32,27 @@ SIDE_WORDS = frozenset(
     "sidebar aside footer header masthead cookie cookies consent notice popup modal newsletter subscribe signup share "
     "sharing social related recommended comment comments respond replies disqus widget pagination search login".split())
 MAIN = ("article", "main")
-#: Containers nested deeper than this are read as part of the one around them.
+#: Start tags that end open elements, if no element of the second set lies between: HTML lets their end tags out.
+CELLS = ("td", "th")
+ENDS = {"li": (("li",), CONTAINERS - {"div"}), "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ((*CELLS, "tr"), {"table"})}
+#: Containers nested deeper than this are part of the path of the one around them.
 DEPTH = 60
 #: A container is the main one if it holds this share of the text that differs between pages.
 MAIN_SHARE = 0.6
 
 
 def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """``("open", name, side)``, ``("close", "", False)`` and ``("text", block, False)`` of well-nested containers.
+    """``("open", name, side)``, ``("close", "", False)`` and ``("text", block, side)`` of well-nested containers.
 
     A name is the tag and the first word of its class, id or role. End tags without an open container are
-    ignored; containers left open end with the one around them. ``side`` holds for all within a container that
-    is marked as something else than main text, so an advert inside an article is side text.
+    ignored, also those in a table cell whose container began outside it; containers left open end with the one
+    around them. ``side`` holds for all within a container that is marked as something else than main text, so an
+    advert inside an article is side text. All open containers are followed, but only the ``DEPTH`` outer ones reported.
     """
     page = page or ""
-    nest: list[tuple[str, bool]] = []
+    nest: list[tuple[str, bool, bool]] = []  # tag, side, reported
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag's open elements in nest
+    shown = 0
     text: list[str] = []
     done = 0
 
@@ -53,7 +60,19 @@ def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield "text", words, False
+            yield "text", words, bool(nest) and nest[-1][1]
+
+    def last(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
+
+    def end(place: int) -> Iterator[tuple[str, str, bool]]:
+        nonlocal shown
+        while len(nest) > place:
+            tag, _, reported = nest.pop()
+            places[tag].pop()
+            if reported:
+                shown -= 1
+                yield "close", "", False
 
     for m in MARKUP.finditer(page):
         text.append(page[done:m.start()])
@@ -65,20 +84,27 @@ def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
             continue
         yield from block()
         if m.group(2):
-            if any(t == tag for t, _ in nest):
-                yield "close", "", False
-                while nest.pop()[0] != tag:
-                    yield "close", "", False
+            place = last([tag])
+            around = {"table": (), "tr": ("table",), "td": ("table",), "th": ("table",), "li": ("table", *CELLS, "ul", "ol")}.get(tag, ("table", *CELLS))
+            if place > last(around):
+                yield from end(place)
             continue
+        ended, around = ENDS.get(tag, ((), ()))
+        for t in ended:
+            if (place := last([t])) > last(around):
+                yield from end(place)
         labels = [w for v in LABEL.findall(m.group(4)) for w in re.split(r"[^a-z0-9]+", v.lower()) if w.isalpha()]
         side = tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(labels)
-        if (tag in CONTAINERS or tag == "head") and len(nest) < DEPTH:
-            nest.append((tag, side or bool(nest) and nest[-1][1]))
-            yield "open", ".".join([tag, *labels[:1]]), nest[-1][1]
+        if tag in CONTAINERS or tag in ("head", "li"):
+            reported = tag != "li" and shown < DEPTH
+            places[tag].append(len(nest))
+            nest.append((tag, side and tag != "li" or bool(nest) and nest[-1][1], reported))
+            if reported:
+                shown += 1
+                yield "open", ".".join([tag, *labels[:1]]), nest[-1][1]
     text.append(page[done:])
     yield from block()
-    for _ in nest:
-        yield "close", "", False
+    yield from end(0)
 
 
 # A template is a list of nodes [name, count, chars, text, children]: count is "1", "?" (optional), "+" or "*"
@@ -97,7 +123,7 @@ def template(page: str | None) -> list:
             children = nest.pop()
             children[:] = folded(children)
         else:
-            nest[-1].append(["#", "1", len(value), zlib.crc32(value.encode()), []])
+            nest[-1].append(["#", "1", 0 if side else len(value), zlib.crc32(value.encode()), []])
     return folded(top)
 
 
@@ -182,16 +208,16 @@ def main_path(nodes: list) -> str:
 
 def main_text(page: str | None, path: str | None) -> str:
     """The page's text blocks under ``path``; a page without that container is judged by its own template."""
-    found, nest = [], [("", False)]
+    found, nest = [], [""]
     under = False
     for kind, value, side in events(page):
         if kind == "open":
-            nest.append((f"{nest[-1][0]}>{value}", side))
-            under = under or nest[-1][0] == path
+            nest.append(f"{nest[-1]}>{value}")
+            under = under or nest[-1] == path
         elif kind == "close":
             nest.pop()
-        elif not nest[-1][1]:
-            found.append((nest[-1][0], value))
+        elif not side:
+            found.append((nest[-1], value))
     if path is None or path and not under:
         path = main_path(template(page))
     return "\n".join(value for at, value in found if f"{at}>".startswith(f"{path}>") or not path)

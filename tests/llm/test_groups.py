@@ -146,6 +146,19 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got[13] == "Long story number 3 told again told again told again\nIts end 3"
 
 
+def test_end_tags_match_at_any_depth():
+    deep = "<div>" * 100 + "deep" + "</div>" * 100
+    rows = "<table>" + "".join(f"<tr><td>{i}<td><div>cell</div>" for i in range(80)) + "</table>"
+    stray = "<table><tr><td>x</div></article></table>"
+    for inner in (deep, rows, stray):
+        page = f"<body><div class=page><article><p>First</p>{inner}<p>Last</p></article><p>Below</p></div></body>"
+        text = wrappers.main_text(page, None).split("\n")
+        assert text[0] == "First" and text[-1] == "Last"
+    kinds = [kind for kind, _, _ in wrappers.events(rows)]
+    depth = [kinds[:i].count("open") - kinds[:i].count("close") for i in range(len(kinds) + 1)]
+    assert max(depth) == 4 and depth[-1] == 0
+
+
 def test_templates_mark_optional_and_repeated_parts():
     a, b = "<main><ul><li>1</ul><table><tr><td>x</table></main>", "<main><ul><li>2<li>3</ul></main>"
     (main,) = wrappers.aligned(wrappers.template(a), wrappers.template(b))
