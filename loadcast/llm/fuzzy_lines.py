@@ -11,10 +11,14 @@ from loadcast.llm.common import checkpointed, stored
 from loadcast.llm.components import connected_components
 from loadcast.operators.joins import checked_broadcast
 
-#: Characters that a shingle takes from the word after its own.
-AHEAD = 3
+#: Characters per shingle.
+SHINGLE = 5
 #: A line's signature is its SIGNATURE smallest shingle hashes; a band takes BAND neighbours of them.
-SIGNATURE, BAND = 10, 3
+SIGNATURE, BAND = 24, 5
+#: In keys with more lines than this, only lines that share a rare shingle are compared.
+CROWD = 16
+#: Shingles are counted in so many classes to tell rare ones from frequent ones.
+CLASSES = 2 ** 16
 LAST = 2 ** 63 - 1
 
 
@@ -24,68 +28,119 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of a normalised line's character shingles: from each word's start into the next word.
-
-    Shingles at word starts take a fifth of the work of those at every character and follow insertions as
-    well. Where characters take three bytes, as in scripts without spaces, each one is a word.
-    """
-    spaced = F.when(F.octet_length(line) > 2 * F.length(line), F.regexp_replace(line, r"(?<=[^\x00-\x7F])", " ")).otherwise(line)
-    return bound(F.split(spaced, " "), lambda words: F.transform(
-        words, lambda word, i: F.xxhash64(word, F.substring(F.get(words, i + 1), 1, AHEAD))))
+    """The different hashes of a line's character shingles, which start at every position."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda s: F.hash(s)))
 
 
-def signature(hashes: Column) -> Column:
-    """The smallest different hashes in ascending order, which similar lines mostly have in common.
-
-    Their upper halves are enough to find candidates, and take half the space in storage and shuffles.
-    """
-    smallest = F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 3 * SIGNATURE)), 1, SIGNATURE)
-    return F.transform(smallest, lambda h: F.shiftright(h, 32).cast("int"))
+def signature(line: Column) -> Column:
+    """The number of a line's shingles, then the smallest of them in ascending order, which similar lines mostly share."""
+    return bound(shingles(line), lambda s: F.concat(F.array(F.size(s)), F.slice(F.sort_array(s), 1, SIGNATURE)))
 
 
 def band_keys(minima: Column) -> Column:
     """One key for every ``BAND`` neighbours in a signature; a shorter signature is one key.
 
-    A minimum that only one line has moves the others along but leaves later bands whole. Two lines with
-    similarity 0.8 share a key with a probability of 0.97, with 0.9 almost surely.
+    A minimum that only one line has moves the others along but leaves later bands whole.
     """
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(minima) - BAND + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(minima, i, BAND)))
     return F.array_distinct(runs)
 
 
 def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, pos, line, line_id)`` of the lines with ``min_chars`` characters, in lower case and trimmed."""
+    """``(doc_id, pos, line, line_id)`` of the lines with ``min_chars`` characters: lower case, single spaces."""
     split = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n", -1)).alias("pos", "raw"))
-    lines = split.select("doc_id", "pos", F.trim("raw").alias("line")).where(F.length("line") >= min_chars)
+    lines = split.select("doc_id", "pos", F.trim(F.regexp_replace("raw", r"\s+", " ")).alias("line")).where(F.length("line") >= min_chars)
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of the line ids in ``signed (line_id, minima)`` that share a band key.
+def near_in_size(a: str, b: str, threshold: float) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` can have a Jaccard similarity of ``threshold``."""
+    return F.least(a, b) >= threshold * F.greatest(a, b)
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
+def meetings(signed: DataFrame) -> DataFrame:
+    """``(key, line_id, size, first, before)`` of the lines that share a band key with another.
 
     The lines under a key are ordered by the minimum behind the band, which puts the most similar ones
-    side by side. Each is paired with the first and with the one before it. So the pairs grow with the
-    lines, not with the square of a group of copies, and the other keys join what one key leaves apart.
+    side by side. ``first`` and ``before`` are the key's first line and the one before.
     """
-    distinct = signed.groupBy("line_id").agg(F.first("minima").alias("minima"))
-    keyed = distinct.select("line_id", F.posexplode(band_keys(F.col("minima"))).alias("at", "key"), "minima").select(
-        "line_id", "key", F.get("minima", F.col("at") + BAND).alias("next"))
+    distinct = signed.groupBy("line_id").agg(F.first("signature").alias("s")).select(
+        "line_id", F.get("s", F.lit(0)).alias("size"), F.slice("s", 2, SIGNATURE).alias("minima"))
+    keyed = distinct.select("line_id", "size", F.posexplode(band_keys(F.col("minima"))).alias("at", "key"), "minima").select(
+        "key", "line_id", "size", F.get("minima", F.col("at") + BAND).alias("next"))
     order = Window.partitionBy("key").orderBy("next", "line_id")
-    met = keyed.select("line_id", F.first("line_id").over(order).alias("first"), F.lag("line_id").over(order).alias("before"))
-    pairs = met.where("line_id != first").select("line_id", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
-    return pairs.select(F.greatest("line_id", "other").alias("a"), F.least("line_id", "other").alias("b")).distinct()
+    one = F.struct("line_id", "size")
+    return keyed.select("key", "line_id", "size", F.first(one).over(order).alias("first"), F.lag(one).over(order).alias("before"),
+                        F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null").drop("after")
 
 
 def similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` of line ids whose shingle sets have a Jaccard similarity of ``threshold``."""
-    ids, _ = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
-    sets = checkpointed(lines.join(ids, "line_id", "left_semi").select("line_id", "line").distinct().select(
-        "line_id", F.array_distinct(shingles(F.col("line"))).alias("set")))
+    sets = checkpointed(shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("line_id")), lines))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(shared >= threshold * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def shingle_sets(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(line_id, set)`` of the lines whose ids are in ``ids``."""
+    wanted, _ = checked_broadcast(ids.distinct())
+    return lines.join(wanted, "line_id", "left_semi").select("line_id", "line").distinct().select(
+        "line_id", shingles(F.col("line")).alias("set"))
+
+
+def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(line_id, rare)``: so many of each line's rarest shingles that two similar lines share one of them.
+
+    That holds for any order of the shingles that is the same for all lines.
+    """
+    group = lambda h: F.pmod(h, F.lit(CLASSES))
+    counts = dict(sets.select(F.explode("set").alias("h")).groupBy(group(F.col("h"))).count().collect())
+    weights = F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(CLASSES))), ",").cast("array<bigint>")
+    ranked = F.array_sort(F.transform("set", lambda h: F.struct(F.get(weights, group(h)).alias("n"), h.alias("h"))))
+    n = F.size("set")
+    return sets.select("line_id", F.explode(F.slice(ranked, 1, n - F.ceil(threshold * n).cast("int") + 1)["h"]).alias("rare"))
+
+
+def pairs_apart(met: DataFrame, roots: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)`` under one key that ``roots`` leaves in different classes and that can be similar."""
+    placed = met.join(roots, F.col("line_id") == F.col("node"), "left").select(
+        "key", "line_id", "size", F.coalesce("root", "line_id").alias("root"))
+    keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    placed = checkpointed(placed.join(keys.where("low < high").select("key", "n"), "key"))
+
+    def crossed(rows: DataFrame, *on: str) -> DataFrame:
+        left = rows.select(*on, F.col("line_id").alias("x"), F.col("size").alias("size_x"), F.col("root").alias("root_x"))
+        right = rows.select(*on, F.col("line_id").alias("y"), F.col("size").alias("size_y"), F.col("root").alias("root_y"))
+        return ordered_pairs(left.join(right, list(on)).where(F.col("root_x") < F.col("root_y")).where(
+            near_in_size("size_x", "size_y", threshold)))
+
+    crowded = placed.where(F.col("n") > CROWD)
+    sets = checkpointed(shingle_sets(crowded.select("line_id"), lines))
+    return crossed(placed.where(F.col("n") <= CROWD), "key").union(
+        crossed(crowded.join(rare_shingles(sets, threshold), "line_id"), "key", "rare")).distinct()
+
+
+def similar_classes(signed: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """``(node, root)`` of all lines that are linked to another one.
+
+    Each line is first compared with two others of its keys, so a large group of copies costs a few comparisons
+    per line. Then all pairs are compared that share a key and are still in different classes.
+    """
+    met = checkpointed(meetings(signed))
+    near = met.select(F.col("line_id").alias("x"), "size", F.explode(F.array("first", "before")).alias("other")).select(
+        "x", "size", F.col("other.line_id").alias("y"), F.col("other.size").alias("other_size"))
+    near = checkpointed(ordered_pairs(near.where("x != y").where(near_in_size("size", "other_size", threshold))))
+    links = checkpointed(similar(near, lines, threshold))
+    apart = checkpointed(pairs_apart(met, connected_components(links), lines, threshold).join(near, ["a", "b"], "left_anti"))
+    return connected_components(links.union(similar(apart, lines, threshold)))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24) -> DataFrame:
     """``(doc_id, pos, class_id)`` of the lines to remove so that one line of each class of similar ones stays.
 
@@ -94,9 +149,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 24)
     share a doc_id count as one document. An empty table gives an empty result.
     """
     lines = document_lines(docs, min_chars)
-    signed = stored(lines.select("doc_id", "pos", "line_id", signature(shingles(F.col("line"))).alias("minima")), "signed_lines")
-    links = similar(checkpointed(candidates(signed)), lines, threshold)
-    classes, _ = checked_broadcast(connected_components(links))
+    signed = stored(lines.select("doc_id", "pos", "line_id", signature(F.col("line")).alias("signature")), "signed_lines")
+    classes, _ = checked_broadcast(similar_classes(signed, lines, threshold))
     placed = signed.join(classes, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "pos", F.coalesce("root", "line_id").alias("class_id"))
     rank = F.coalesce("doc_id", F.lit(LAST)).alias("rank")

@@ -72,6 +72,37 @@ def test_similar_lines_keep_one_per_class(spark):
     assert found <= truth and len(found) >= 0.95 * len(truth)
 
 
+def line_repeats(spark, lines):
+    """What is found among one-line documents, and what comparing all pairs of character shingle sets finds."""
+    sets = [{line[k:k + 5] for k in range(len(line) - 4)} for line in (" ".join(x.lower().split()) for x in lines)]
+    alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)]
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    return {r["doc_id"] for r in got}, {i for i, root in classes(alike, range(len(lines))).items() if i != root}
+
+
+def test_similar_lines_are_found_in_large_groups(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    form = "please fill in the form for the yearly count of meters and send it to "
+    lines = []
+    for _ in range(250):
+        field = text(26)
+        lines += [form + field, form + field[:9] + text(1) + field[10:], form + field[:-1] + text(1)]
+    rng.shuffle(lines)
+    found, truth = line_repeats(spark, lines)
+    assert len(truth) >= 490 and found <= truth and len(found) >= 0.98 * len(truth)
+
+
+def test_lines_with_a_changed_letter_or_doubled_spaces_are_similar(spark):
+    rng = random.Random(9)
+    lines = []
+    for _ in range(100):
+        words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(10)]
+        lines += [" ".join(words), "  ".join(words), " ".join([*words[:5], "z" + words[5][1:], *words[6:]])]
+    found, truth = line_repeats(spark, lines)
+    assert len(truth) == 200 and found <= truth and len(found) >= 0.98 * len(truth)
+
+
 def test_poisson_counts_follow_the_distribution(spark):
     for mean in (0.3, 2.5, 150.0):
         part = mean / math.ceil(mean / mixing.PART_MEAN)
