@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import decontaminate, fuzzy_lines, hilbert, line_frequency, mixing, personal_data, repeated_units
-from loadcast.llm import secret_scan, simhash, wrappers
+from loadcast.llm import decontaminate, fuzzy_lines, hilbert, impact_search, line_frequency, mixing, personal_data
+from loadcast.llm import phrases, repeated_units, secret_scan, simhash, wrappers
 from loadcast.sources.tables import read_table
 
 
@@ -81,3 +81,13 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier document holds, and where they were."""
     docs = documents(spark, root)
     return repeated_units.without_passages(docs, repeated_units.repeated_passages(docs))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words hold together most, with their exact counts."""
+    return phrases.collocations(documents(spark, root))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted common terms."""
+    return impact_search.best_matches(documents(spark, root), read_table(spark, root, "benchmark"))
