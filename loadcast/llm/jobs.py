@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import decontaminate, fuzzy_lines, hilbert, impact_search, line_frequency, mixing, personal_data
-from loadcast.llm import phrases, repeated_units, secret_scan, simhash, wrappers
+from loadcast.llm import decontaminate, fuzzy_lines, hilbert, impact_search, katz, line_frequency, mixing
+from loadcast.llm import personal_data, phrases, repeated_units, secret_scan, simhash, wrappers
 from loadcast.sources.tables import read_table
 
 
@@ -91,3 +91,11 @@ def collocations(spark: SparkSession, root: str) -> DataFrame:
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by weighted common terms."""
     return impact_search.best_matches(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a backoff model learnt from six of seven documents."""
+    docs = documents(spark, root)
+    held_out = F.pmod(F.crc32(docs["doc_id"].cast("string")), F.lit(7)) == 2
+    return katz.score_texts(docs.withColumn("_learnt", ~held_out), "_learnt").select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loadcast.llm.common import stored
+from loadcast.llm.hashing import END, MIX, WordHashes, mixed
 
 MAX_WORDS = 4
 #: Text handled at once by a task, in bytes; a longer text is handled alone.
@@ -19,24 +19,12 @@ CHUNK_BYTES = 16 << 20
 #: The phrases known to be frequent are marked in a map of 2 ** MAP_BITS bits, whatever their number.
 MAP_BITS = 27
 SEGMENT_BITS = 19
-#: A-Z become lower case, the signs that end a piece a byte that UTF-8 never holds, and tabs spaces.
-PIECE_END = b"\xff"
+#: A-Z become lower case, the signs that end a piece become END, and tabs spaces.
 TEXT_BYTES = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b
                    for b in range(256))
-MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, size int, n long"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for the next time a word comes up."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 class Chunk:
     """The words of several texts in a row, with the hash of every phrase of up to ``MAX_WORDS`` words.
 
@@ -48,25 +36,20 @@ class Chunk:
         self.words: list[bytes] = []
         sizes = []
         for text in texts:
-            found = (text or b"").translate(TEXT_BYTES).replace(PIECE_END, b" \xff ").split()
+            found = (text or b"").translate(TEXT_BYTES).replace(END, b" " + END + b" ").split()
             self.words += found
-            self.words.append(PIECE_END)
+            self.words.append(END)
             sizes.append(len(found) + 1)
         self.names = sorted(set(langs))
         code = {lang: i for i, lang in enumerate(self.names)}
         self.lang = np.repeat([code[lang] for lang in langs], sizes) if langs else np.zeros(0, int)
-        words = np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))
-        seeds = np.array([hashes[lang.encode()] for lang in self.names], np.uint64)
-        inside = words != np.uint64(hashes[PIECE_END])
-        self.whole, self.keys = [inside], [self.mixed(seeds[self.lang] ^ (words * MIX))] if langs else [words]
+        words = hashes.of(self.words)
+        seeds = hashes.of([lang.encode() for lang in self.names])
+        inside = words != np.uint64(hashes[END])
+        self.whole, self.keys = [inside], [mixed(seeds[self.lang] ^ (words * MIX))] if langs else [words]
         for k in range(1, MAX_WORDS):
             self.whole.append(self.whole[-1][:-1] & inside[k:])
-            self.keys.append(self.mixed(self.keys[-1][:-1] + words[k:]))
-
-    @staticmethod
-    def mixed(x: np.ndarray) -> np.ndarray:
-        x = (x ^ (x >> np.uint64(32))) * MIX
-        return (x ^ (x >> np.uint64(29))) * MIX
+            self.keys.append(mixed(self.keys[-1][:-1] + words[k:]))
 
     def counts(self, chosen: np.ndarray, k: int) -> Iterator[tuple[str, bytes, int, int]]:
         """``(lang, phrase, k, n)`` of the phrases of k words that start at the ``chosen`` places."""
