@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -96,6 +98,15 @@ def bit_map(keys: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
+def shared(spark: SparkSession, bits: np.ndarray) -> Broadcast:
+    """The map for all executors, compressed, so that its size follows the number of marks."""
+    return spark.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
+
+
+def unpacked(bits: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits.value), np.uint8)
+
+
 def sampled_keys(docs: DataFrame, one_in: int, least: int) -> DataFrame:
     """Hashes of the phrases, short of the longest size, that occur ``least`` times or more in one of ``one_in`` rows."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +120,15 @@ def sampled_keys(docs: DataFrame, one_in: int, least: int) -> DataFrame:
         F.col("n") >= least).select("key")
 
 
-def counted_phrases(docs: DataFrame, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
+def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None) -> DataFrame:
     """Exact counts of the phrases whose two parts, one word shorter, are both marked in ``known``.
 
     These are the proposed phrases and their negative border: the shortest ones that were not proposed. Single words
     are all counted. Phrases counted already because their parts were marked in ``before`` are left out. The number
     of all words is given as a phrase of size 0.
     """
-    maps = docs.sparkSession.sparkContext.broadcast((known, before))
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = maps.value
+        marks, old_marks = unpacked(known), before and unpacked(before)
         for chunk in chunks(batches):
             rows = []
             if before is None:
@@ -128,10 +137,10 @@ def counted_phrases(docs: DataFrame, known: np.ndarray, before: np.ndarray | Non
                 rows += chunk.counts(chunk.whole[0], 1)
             for k in range(2, MAX_WORDS + 1):
                 parts = chunk.keys[k - 2]
-                held = marked(parts, known)
+                held = marked(parts, marks)
                 chosen = chunk.whole[k - 1] & held[:-1] & held[1:]
                 if before is not None:
-                    done = marked(parts, before)
+                    done = marked(parts, old_marks)
                     chosen &= ~(done[:-1] & done[1:])
                 rows += chunk.counts(chosen, k)
             for at in range(0, len(rows), 500_000):
@@ -143,16 +152,15 @@ def counted_phrases(docs: DataFrame, known: np.ndarray, before: np.ndarray | Non
     return docs.select("text", "lang").mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
-def unmarked_keys(found: DataFrame, known: np.ndarray) -> DataFrame:
+def unmarked_keys(found: DataFrame, known: Broadcast) -> DataFrame:
     """The hashes of those phrases of ``found`` that longer ones can extend and that ``known`` does not mark."""
-    bits = found.sparkSession.sparkContext.broadcast(known)
-
     def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = unpacked(known)
         for chunk in chunks(batches):
             ends = np.flatnonzero(~chunk.whole[0])
             starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
             keys = np.concatenate([chunk.keys[k - 1][starts[ends - starts == k]] for k in range(1, MAX_WORDS)])
-            keys = keys[~marked(keys, bits.value)]
+            keys = keys[~marked(keys, marks)]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     return found.where(F.col("size").between(1, MAX_WORDS - 1)).select(F.col("phrase").alias("text"), "lang").mapInArrow(
@@ -167,14 +175,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, one_in: int = 8, leas
     counts those that the new finds make possible, until no find is left to extend. The sample decides only how much
     is counted in which pass, never the result.
     """
-    known, before, found = bit_map(sampled_keys(docs, one_in, least)), None, None
+    spark, before, found = docs.sparkSession, None, None
+    bits = bit_map(sampled_keys(docs, one_in, least))
+    known = shared(spark, bits)
     while True:
         passed = stored(counted_phrases(docs, known, before).where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
         found = passed if found is None else found.unionByName(passed)
         missed = stored(unmarked_keys(passed, known), "missed")
         if missed.isEmpty():
             return found
-        known, before = known | bit_map(missed), known
+        bits |= bit_map(missed)
+        known, before = shared(spark, bits), known
 
 
 def collocations(docs: DataFrame, min_count: int = 30, best: int = 2000, covered_percent: int = 80) -> DataFrame:
