@@ -17,7 +17,8 @@ from loadcast.llm.hashing import END, MIX, WordHashes, mixed
 
 MAX_WORDS = 4
 #: Text handled at once by a task, in bytes; a longer text is handled alone.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+BATCH_ROWS = 100_000
 #: The phrases known to be frequent are marked in a map of 2 ** MAP_BITS bits, whatever their number.
 MAP_BITS = 27
 SEGMENT_BITS = 19
@@ -53,12 +54,24 @@ class Chunk:
             self.whole.append(self.whole[-1][:-1] & inside[k:])
             self.keys.append(mixed(self.keys[-1][:-1] + words[k:]))
 
-    def counts(self, chosen: np.ndarray, k: int) -> Iterator[tuple[str, bytes, int, int]]:
-        """``(lang, phrase, k, n)`` of the phrases of k words that start at the ``chosen`` places."""
+    def counts(self, chosen: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+        """``(lang, phrase, size, n)`` of the phrases of k words that start at the ``chosen`` places."""
         places = np.flatnonzero(chosen)
-        _, first, n = np.unique(self.keys[k - 1][places], return_index=True, return_counts=True)
-        for at, times in zip(places[first].tolist(), n.tolist()):
-            yield self.names[self.lang[at]], b" ".join(self.words[at:at + k]), k, times
+        order = np.argsort(self.keys[k - 1][places])
+        keys = self.keys[k - 1][places[order]]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+        n = np.diff(np.append(first, len(keys)))
+        places = places[order[first]]
+        for part in range(0, len(places), BATCH_ROWS):
+            at = places[part:part + BATCH_ROWS]
+            phrases = map(b" ".join, zip(*(map(self.words.__getitem__, (at + i).tolist()) for i in range(k))))
+            yield counts_of([self.names[code] for code in self.lang[at].tolist()], list(phrases), k, n[part:part + BATCH_ROWS])
+
+
+def counts_of(langs: list[str], phrases: list[bytes], size: int, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+         pa.array(np.full(len(n), size, np.int32)), pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -130,11 +143,10 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None)
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, old_marks = unpacked(known), before and unpacked(before)
         for chunk in chunks(batches):
-            rows = []
             if before is None:
                 totals = np.bincount(chunk.lang[chunk.whole[0]], minlength=len(chunk.names))
-                rows = [(lang, b"", 0, n) for lang, n in zip(chunk.names, totals.tolist())]
-                rows += chunk.counts(chunk.whole[0], 1)
+                yield counts_of(chunk.names, [b""] * len(totals), 0, totals)
+                yield from chunk.counts(chunk.whole[0], 1)
             for k in range(2, MAX_WORDS + 1):
                 parts = chunk.keys[k - 2]
                 held = marked(parts, marks)
@@ -142,12 +154,7 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None)
                 if before is not None:
                     done = marked(parts, old_marks)
                     chosen &= ~(done[:-1] & done[1:])
-                rows += chunk.counts(chosen, k)
-            for at in range(0, len(rows), 500_000):
-                lang, phrase, size, n = zip(*rows[at:at + 500_000])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lang), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()),
-                     pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
+                yield from chunk.counts(chosen, k)
 
     return docs.select("text", "lang").mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
