@@ -14,7 +14,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept for the next time a word comes up."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -17,7 +17,7 @@ from loadcast.llm.hashing import END, MIX, WordHashes, mixed
 
 MAX_WORDS = 4
 #: Text handled at once by a task, in bytes; a longer text is handled alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BATCH_ROWS = 100_000
 #: The phrases known to be frequent are marked in a map of 2 ** MAP_BITS bits, whatever their number.
 MAP_BITS = 27
@@ -133,12 +133,14 @@ def sampled_keys(docs: DataFrame, one_in: int, least: int) -> DataFrame:
         F.col("n") >= least).select("key")
 
 
-def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None) -> DataFrame:
+def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
     """Exact counts of the phrases whose two parts, one word shorter, are both marked in ``known``.
 
     These are the proposed phrases and their negative border: the shortest ones that were not proposed. Single words
-    are all counted. Phrases counted already because their parts were marked in ``before`` are left out. The number
-    of all words is given as a phrase of size 0.
+    are all counted. The number of all words is given as a phrase of size 0.
+
+    With ``before``, the map of an earlier pass, phrases counted in that pass are left out, and what is counted now
+    may be a part as well, whether it turns out to be frequent or not. So one such pass reaches every size.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, old_marks = unpacked(known), before and unpacked(before)
@@ -147,12 +149,14 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None)
                 totals = np.bincount(chunk.lang[chunk.whole[0]], minlength=len(chunk.names))
                 yield counts_of(chunk.names, [b""] * len(totals), 0, totals)
                 yield from chunk.counts(chunk.whole[0], 1)
+            chosen = np.zeros(len(chunk.words), bool)
             for k in range(2, MAX_WORDS + 1):
-                parts = chunk.keys[k - 2]
-                held = marked(parts, marks)
+                held = marked(chunk.keys[k - 2], marks)
+                if before is not None:
+                    held |= chosen
+                    done = marked(chunk.keys[k - 2], old_marks)
                 chosen = chunk.whole[k - 1] & held[:-1] & held[1:]
                 if before is not None:
-                    done = marked(parts, old_marks)
                     chosen &= ~(done[:-1] & done[1:])
                 yield from chunk.counts(chosen, k)
 
@@ -178,21 +182,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, one_in: int = 8, leas
     """``(lang, phrase, size, n)``: exact counts of all phrases of up to four words with ``min_count`` occurrences.
 
     One of ``one_in`` rows proposes the phrases it holds ``least`` times. A pass over all texts counts these and
-    their negative border. Where a phrase of the border proves frequent, longer ones may have been missed, and a further pass
-    counts those that the new finds make possible, until no find is left to extend. The sample decides only how much
-    is counted in which pass, never the result.
+    their negative border. Where a phrase of the border proves frequent, longer ones may have been missed, and another
+    pass counts all that these finds make possible, which closes the search: every frequent phrase has frequent parts. The
+    sample decides only how much is counted in which pass, never the result.
     """
-    spark, before, found = docs.sparkSession, None, None
     bits = bit_map(sampled_keys(docs, one_in, least))
-    known = shared(spark, bits)
-    while True:
-        passed = stored(counted_phrases(docs, known, before).where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
-        found = passed if found is None else found.unionByName(passed)
-        missed = stored(unmarked_keys(passed, known), "missed")
-        if missed.isEmpty():
-            return found
-        bits |= bit_map(missed)
-        known, before = shared(spark, bits), known
+    known = shared(docs.sparkSession, bits)
+    enough = (F.col("n") >= min_count) | (F.col("size") == 0)
+    found = stored(counted_phrases(docs, known).where(enough), "phrases")
+    missed = stored(unmarked_keys(found, known), "missed")
+    if missed.isEmpty():
+        return found
+    more = shared(docs.sparkSession, bits | bit_map(missed))
+    return found.unionByName(stored(counted_phrases(docs, more, known).where(enough), "phrases"))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, best: int = 2000, covered_percent: int = 80) -> DataFrame:
