@@ -129,7 +129,7 @@ def sampled_keys(docs: DataFrame, one_in: int, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
 
     part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0).select("text", "lang")
-    return part.mapInArrow(counted, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(
+    return part.mapInArrow(counted, "key long, n int").repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(
         F.col("n") >= least).select("key")
 
 
@@ -160,7 +160,10 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None
                     chosen &= ~(done[:-1] & done[1:])
                 yield from chunk.counts(chosen, k)
 
-    return docs.select("text", "lang").mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    # Dealt out before they are summed: the chunks have combined what they can, and a second attempt on the same side of the
+    # shuffle would only fill memory with phrases that occur once.
+    return docs.select("text", "lang").mapInArrow(counted, COUNTS).repartition("lang", "phrase", "size").groupBy(
+        "lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def unmarked_keys(found: DataFrame, known: Broadcast) -> DataFrame:
