@@ -25,7 +25,7 @@ SEGMENT_BITS = 19
 #: A-Z become lower case, the signs that end a piece become END, and tabs spaces.
 TEXT_BYTES = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b
                    for b in range(256))
-COUNTS = "lang string, phrase string, size int, n long"
+COUNTS = "lang string, phrase string, n long"
 
 
 class Chunk:
@@ -55,7 +55,7 @@ class Chunk:
             self.keys.append(mixed(self.keys[-1][:-1] + words[k:]))
 
     def counts(self, chosen: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-        """``(lang, phrase, size, n)`` of the phrases of k words that start at the ``chosen`` places."""
+        """``(lang, phrase, n)`` of the phrases of k words that start at the ``chosen`` places."""
         places = np.flatnonzero(chosen)
         order = np.argsort(self.keys[k - 1][places])
         keys = self.keys[k - 1][places[order]]
@@ -65,13 +65,13 @@ class Chunk:
         for part in range(0, len(places), BATCH_ROWS):
             at = places[part:part + BATCH_ROWS]
             phrases = map(b" ".join, zip(*(map(self.words.__getitem__, (at + i).tolist()) for i in range(k))))
-            yield counts_of([self.names[code] for code in self.lang[at].tolist()], list(phrases), k, n[part:part + BATCH_ROWS])
+            yield counts_of([self.names[code] for code in self.lang[at].tolist()], list(phrases), n[part:part + BATCH_ROWS])
 
 
-def counts_of(langs: list[str], phrases: list[bytes], size: int, n: np.ndarray) -> pa.RecordBatch:
+def counts_of(langs: list[str], phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-         pa.array(np.full(len(n), size, np.int32)), pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
+        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
+        ["lang", "phrase", "n"])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -137,7 +137,7 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None
     """Exact counts of the phrases whose two parts, one word shorter, are both marked in ``known``.
 
     These are the proposed phrases and their negative border: the shortest ones that were not proposed. Single words
-    are all counted. The number of all words is given as a phrase of size 0.
+    are all counted. The number of all words is given as the count of the empty phrase.
 
     With ``before``, the map of an earlier pass, phrases counted in that pass are left out, and what is counted now
     may be a part as well, whether it turns out to be frequent or not. So one such pass reaches every size.
@@ -147,7 +147,7 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None
         for chunk in chunks(batches):
             if before is None:
                 totals = np.bincount(chunk.lang[chunk.whole[0]], minlength=len(chunk.names))
-                yield counts_of(chunk.names, [b""] * len(totals), 0, totals)
+                yield counts_of(chunk.names, [b""] * len(totals), totals)
                 yield from chunk.counts(chunk.whole[0], 1)
             chosen = np.zeros(len(chunk.words), bool)
             for k in range(2, MAX_WORDS + 1):
@@ -162,8 +162,8 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None
 
     # Dealt out before they are summed: the chunks have combined what they can, and a second attempt on the same side of the
     # shuffle would only fill memory with phrases that occur once.
-    return docs.select("text", "lang").mapInArrow(counted, COUNTS).repartition("lang", "phrase", "size").groupBy(
-        "lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return docs.select("text", "lang").mapInArrow(counted, COUNTS).repartition("lang", "phrase").groupBy(
+        "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def unmarked_keys(found: DataFrame, known: Broadcast) -> DataFrame:
@@ -182,7 +182,9 @@ def unmarked_keys(found: DataFrame, known: Broadcast) -> DataFrame:
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, one_in: int = 8, least: int = 2) -> DataFrame:
-    """``(lang, phrase, size, n)``: exact counts of all phrases of up to four words with ``min_count`` occurrences.
+    """``(lang, phrase, n, size)``: exact counts of all phrases of up to four words with ``min_count`` occurrences.
+
+    The empty phrase has the number of all words.
 
     One of ``one_in`` rows proposes the phrases it holds ``least`` times. A pass over all texts counts these and
     their negative border. Where a phrase of the border proves frequent, longer ones may have been missed, and another
@@ -191,13 +193,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, one_in: int = 8, leas
     """
     bits = bit_map(sampled_keys(docs, one_in, least))
     known = shared(docs.sparkSession, bits)
-    enough = (F.col("n") >= min_count) | (F.col("size") == 0)
-    found = stored(counted_phrases(docs, known).where(enough), "phrases")
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+        return stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")).withColumn("size", size), "phrases")
+
+    found = frequent(counted_phrases(docs, known))
     missed = stored(unmarked_keys(found, known), "missed")
     if missed.isEmpty():
         return found
     more = shared(docs.sparkSession, bits | bit_map(missed))
-    return found.unionByName(stored(counted_phrases(docs, more, known).where(enough), "phrases"))
+    return found.unionByName(frequent(counted_phrases(docs, more, known)))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, best: int = 2000, covered_percent: int = 80) -> DataFrame:
