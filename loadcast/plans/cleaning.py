@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import readings as rd
 from loadcast.operators import series as sr
-from loadcast.session import work_path
+from loadcast.session import checkpointed, work_path
 from loadcast.sources.tables import Tables
 
 
@@ -215,7 +215,7 @@ def replace_outliers(spark: SparkSession, root: str) -> DataFrame:
 
     The per building-year outlier share is stored next to it (see ``outlier_share``).
     """
-    flagged = sr.replace_outliers(filled_series(spark, root)).checkpoint()
+    flagged = checkpointed(sr.replace_outliers(filled_series(spark, root)))
     sr.outlier_share(flagged).write.mode("overwrite").parquet(work_path(spark, "outlier_share", root))
     return flagged.select("building_id", "hour", "load", "is_outlier")
 

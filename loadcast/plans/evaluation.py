@@ -17,7 +17,7 @@ from loadcast.operators import sampling as sm
 from loadcast.operators import windows as wn
 from loadcast.plans.cleaning import GRID_SERIES_CTE, filled_series
 from loadcast.plans.forecasting import WINDOWS_CTE, real_split_series, split_windows
-from loadcast.session import checkpoint_root, work_path
+from loadcast.session import checkpoint_root, checkpointed, work_path
 from loadcast.sources.sinks import write_partitions
 from loadcast.sources.tables import Tables
 
@@ -79,7 +79,7 @@ def zero_shot_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     path = work_path(spark, "results", root)
-    state = mt.score_state(zero_shot_forecasts(spark, root)).checkpoint()
+    state = checkpointed(mt.score_state(zero_shot_forecasts(spark, root)))
     per_building = per_building_scores(None, t.building_catalog, state)
     store_results(spark, per_building, per_step_scores(None, state), t.building_catalog, "zero_shot", path)
     board = leaderboard_from(spark, path, t.out_of_range_list)
@@ -128,7 +128,7 @@ def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     """
     checkpoint_root(spark)
     series = filled_series(spark, root)
-    state = mt.score_state(zero_shot_forecasts(spark, root)).checkpoint()
+    state = checkpointed(mt.score_state(zero_shot_forecasts(spark, root)))
     scores = per_building_scores(None, Tables(spark, root).building_catalog, state).filter("metric = 'cvrmse'")
     path = work_path(spark, "next_day", root)
     fc.next_day(fc.last_week(series), fc.best_persistence(scores)).write.mode("overwrite").parquet(path)
@@ -163,7 +163,7 @@ FROM past GROUP BY building_id, step, hour, model"""
 def transfer_forecasts(spark: SparkSession, root: str, fine_tune: bool = True, ridge: float = 1.0) -> DataFrame:
     """Test-half forecasts of persistence, the pooled ridge map and (optionally) its per-building tuning."""
     series = real_split_series(spark, root)
-    win = split_windows(series, ("train", "validation", "test")).checkpoint()
+    win = checkpointed(split_windows(series, ("train", "validation", "test")))
     test = win.filter(F.col("split") == "test")
     persist = fc.persistence_from_windows(test)
     weights = fc.fit_ridge(win.filter(F.col("split") == "train"), ridge=ridge)
@@ -178,7 +178,7 @@ def transfer_forecasts(spark: SparkSession, root: str, fine_tune: bool = True, r
 def transfer_evaluation(spark: SparkSession, root: str, fine_tune: bool = True) -> DataFrame:
     """Per-building scores of the transfer backtest; results stored like the zero-shot ones."""
     t = Tables(spark, root)
-    state = mt.score_state(transfer_forecasts(spark, root, fine_tune)).checkpoint()
+    state = checkpointed(mt.score_state(transfer_forecasts(spark, root, fine_tune)))
     per_building = per_building_scores(None, t.building_catalog, state)
     store_results(spark, per_building, per_step_scores(None, state), t.building_catalog, "transfer",
                   work_path(spark, "results", root))
@@ -187,7 +187,7 @@ def transfer_evaluation(spark: SparkSession, root: str, fine_tune: bool = True)
 
 def fit_per_series(spark: SparkSession, root: str) -> DataFrame:
     """Test forecasts of the pooled ridge map fine-tuned per building with early stopping."""
-    win = split_windows(real_split_series(spark, root), ("train", "validation", "test")).checkpoint()
+    win = checkpointed(split_windows(real_split_series(spark, root), ("train", "validation", "test")))
     weights = fc.fit_ridge(win.filter(F.col("split") == "train"))
     return fc.fine_tune_per_series(win, weights)
 
