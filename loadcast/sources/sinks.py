@@ -25,14 +25,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The numbers n of the folders ``column=n`` under ``path`` whose write was completed."""
+def folder_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``column=n`` under ``path``, those of stopped writes included."""
     if not path_exists(spark, path):
         return []
     fs, root = _fs(spark, path)
     names = [entry.getPath().getName() for entry in fs.listStatus(root)]
-    return sorted(int(n.split("=", 1)[1]) for n in names
-                  if n.startswith(f"{column}=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}="))
+
+
+def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``column=n`` under ``path`` whose write was completed."""
+    return [n for n in folder_numbers(spark, path, column) if path_exists(spark, f"{path}/{column}={n}/_SUCCESS")]
 
 
 def write_partitions(df: DataFrame, path: str, partition_by, mode: str = "overwrite") -> None:
