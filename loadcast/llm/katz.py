@@ -181,7 +181,7 @@ def scoring(words: Discounts, pairs: Discounts):
             "n_tokens": grams.sizes, "n_known": per_text((n > 0)[grams.tokens].astype(np.int64)),
             "base_score": per_text(base), "score": per_text(log[grams.pair])})
         own = first & (of_pair > 0)
-        sums = [np.bincount(grams.before[own], v[own], len(n)) for v in (pairs(of_pair), lower[grams.after])]
+        sums = [np.bincount(grams.before[own], v[own], len(n)).astype(float) for v in (pairs(of_pair), lower[grams.after])]
         held = np.flatnonzero(sums[0])
         weights = pa.table({"word": grams.words[held].view(np.int64), "times": n[held], "freed": sums[0][held], "lower": sums[1][held]})
         open_ = np.flatnonzero(((of_pair == 0) & (history > 0))[grams.pair])
