@@ -6,6 +6,7 @@ import html
 import json
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -20,7 +21,9 @@ from loadcast.operators.joins import checked_broadcast, matched
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?>\"[^\"<]*\"|'[^'<]*'|[^>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.I | re.S)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
+LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^">]*)|'([^'>]*)|([^\s"'>]*))""", re.I)
+#: A page or region said to have or lack a side part is not that part.
+ABOUT = re.compile(r"(?:no|not|has|have|with|without|hide)[-_]")
 #: Elements that group blocks, and further ones that begin a block of text.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tr td th figure "
                        "blockquote dialog fieldset select button menu".split())
@@ -32,6 +35,7 @@ SIDE_WORDS = frozenset(
     "sidebar aside footer header masthead cookie cookies consent notice popup modal newsletter subscribe signup share "
     "sharing social related recommended comment comments respond replies disqus widget pagination search login".split())
 MAIN = ("article", "main")
+MAIN_START = re.compile(r"<(?:article|main)\b[^>]*>", re.I)
 #: Start tags that end open elements, if no element of the second set lies between: HTML lets their end tags out.
 CELLS = ("td", "th")
 ENDS = {"li": (("li",), CONTAINERS - {"div"}), "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ((*CELLS, "tr"), {"table"})}
@@ -41,13 +45,45 @@ DEPTH = 60
 MAIN_SHARE = 0.6
 
 
+def labels_of(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words in an element's class, id and role, and whether they mark it as a side part.
+
+    An article's id often comes from its title, and a page's classes tell what it contains. So for these elements only a
+    whole class or role counts.
+    """
+    words: list[str] = []
+    side = False
+    for kind, *values in LABEL.findall(attributes):
+        for label in "".join(values).lower().split():
+            parts = [w for w in re.split(r"[^a-z0-9]+", label) if w.isalpha()]
+            words += parts
+            if tag in MAIN:
+                side = side or kind.lower() != "id" and label in SIDE_WORDS
+            elif tag not in ("html", "body") and not ABOUT.match(label):
+                side = side or not SIDE_WORDS.isdisjoint(parts)
+    return words, side
+
+
+def holds_main(page: str, tag: str, start: int, mains: list[int]) -> bool:
+    """Whether the element of ``tag`` whose content begins at ``start`` has an article or main element inside."""
+    place = bisect_left(mains, start)
+    if place == len(mains):
+        return False
+    depth = 1
+    for m in re.compile(rf"<(/?){tag}\b", re.I).finditer(page, start, mains[place]):
+        depth += -1 if m.group(1) else 1
+        if not depth:
+            return False
+    return True
+
+
 def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
     """``("open", name, side)``, ``("close", "", False)`` and ``("text", block, side)`` of well-nested containers.
 
     A name is the tag and the first word of its class, id or role. End tags without an open container are
     ignored, also those in a table cell whose container began outside it; containers left open end with the one
     around them. ``side`` holds for all within a container that is marked as something else than main text, so an
-    advert inside an article is side text. All open containers are followed, but only the ``DEPTH`` outer ones reported.
+    advert inside an article is side text. A class, id or role never marks an element around the main text. All open containers are followed, but only the ``DEPTH`` outer ones reported.
     """
     page = page or ""
     nest: list[tuple[str, bool, bool]] = []  # tag, side, reported
@@ -55,6 +91,7 @@ def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
     shown = 0
     text: list[str] = []
     done = 0
+    mains = [m.start() for m in MAIN_START.finditer(page) if not labels_of("main", m.group())[1]]
 
     def block() -> Iterator[tuple[str, str, bool]]:
         words = " ".join(html.unescape("".join(text)).split())
@@ -93,8 +130,10 @@ def events(page: str | None) -> Iterator[tuple[str, str, bool]]:
         for t in ended:
             if (place := last([t])) > last(around):
                 yield from end(place)
-        labels = [w for v in LABEL.findall(m.group(4)) for w in re.split(r"[^a-z0-9]+", v.lower()) if w.isalpha()]
-        side = tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(labels)
+        labels, side = labels_of(tag, m.group(4))
+        if side and tag not in MAIN and not (nest and nest[-1][1]) and holds_main(page, tag, done, mains):
+            side = False
+        side = side or tag in SIDE_TAGS
         if tag in CONTAINERS or tag in ("head", "li"):
             reported = tag != "li" and shown < DEPTH
             places[tag].append(len(nest))

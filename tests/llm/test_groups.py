@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import xxhash
+import pytest
 from pyspark.sql import functions as F
 
 from loadcast.llm import fuzzy_lines, hilbert, mixing, repeated_units, simhash, wrappers
@@ -195,3 +196,14 @@ def test_templates_mark_optional_and_repeated_parts():
     (main,) = wrappers.aligned(wrappers.template(a), wrappers.template(b))
     assert [(n[0], n[1]) for n in main[4]] == [("ul", "1"), ("table", "?")]
     assert main[4][0][4][0][:2] == ["#", "+"]
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article><p>The text</p></article></body>',
+    '<article id="social-housing-in-berlin"><p>The text</p></article>',
+    '<div class="sidebar-layout"><nav>menu</nav><main><p>The text</p></main></div><div class="sidebar"><p>links</p></div>',
+    '<div class="content with-sidebar"><p>The text</p></div><div class="sidebar"><p>links</p></div>',
+    '<article><p>The text</p><div class="share">share</div></article><div class="comments"><article class="comment"><p>first!</p></article></div>',
+])
+def test_labels_around_the_main_text_do_not_hide_it(page):
+    assert wrappers.main_text(page, None) == "The text"
