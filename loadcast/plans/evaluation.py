@@ -222,10 +222,11 @@ def predict_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_evaluation(spark: SparkSession, root: str, max_windows: int = 500, seed: int = 0) -> DataFrame:
-    """Loss and pooled metrics of the persistence ensemble on a seeded sample of held-out windows.
+    """Loss, perplexity and pooled metrics on a seeded sample of held-out windows.
 
-    Held-out windows are those of buildings in withheld areas. The Gaussian loss is taken
-    on standardized load (as during training) and metrics and CRPS in kWh.
+    Held-out windows are those of buildings in withheld areas. The persistence ensemble is run on them. Its
+    Gaussian loss is taken on standardized load (as during training), and metrics and CRPS in kWh. Token
+    models are judged by the logits of as many of their stored forecasts, whose targets no model learns from. Only they have a perplexity.
     """
     from loadcast.plans import corpus as cp
 
@@ -244,8 +245,25 @@ def validation_evaluation(spark: SparkSession, root: str, max_windows: int = 500
     pooled = mt.finalize_normalized(mt.rollup_state(mt.metric_state(gauss, ("model", "step")), ("model",)))
     metrics = pooled.select(*mt.NORMALIZED).unpivot([], list(mt.NORMALIZED), "metric", "value")
     crps = mt.gaussian_crps(gauss, ("model",)).select(F.lit("crps").alias("metric"), F.col("crps").alias("value"))
-    return (loss.unionByName(metrics).unionByName(crps)
-            .select(F.lit("gauss_avg").alias("model"), "metric", "value"))
+    gaussian = loss.unionByName(metrics).unionByName(crps).select(F.lit("gauss_avg").alias("model"), "metric", "value")
+    return gaussian.unionByName(validated_tokens(spark, root, max_windows, seed))
+
+
+def validated_tokens(spark: SparkSession, root: str, max_windows: int, seed: int) -> DataFrame:
+    """``model, metric, value``: cross-entropy, perplexity and pooled metrics of stored logits on a sample of windows per model."""
+    from loadcast.operators import quantize as qz
+
+    window = ("model", "building_id", "origin_ts")
+    stored = Tables(spark, root).model_forecasts.where("logits is not null")
+    ident = F.concat_ws(":", F.col("building_id").cast("string"), F.col("origin_ts").cast("string"))
+    windows = stored.select(*window).distinct().withColumn("_u", seeded_uniform(seed, ident))
+    sample = sm.smallest_k(windows, ("model",), "_u", max_windows).select(*window)
+    book = qz.Codebook.from_table(Tables(spark, root).load_codebook)
+    rows = mt.token_scores(qz.tokenize(stored.join(sample, list(window), "left_semi"), "y", book, "y_token"), book.token_values)
+    losses = rows.groupBy("model").agg(F.avg("ce").alias("cross_entropy"), F.exp(F.avg("ce")).alias("perplexity"), F.avg("rps").alias("rps"))
+    pooled = mt.normalized_metrics(rows.withColumn("y_hat", F.col("p")), ("model",)).select("model", *mt.NORMALIZED)
+    names = ["cross_entropy", "perplexity", "rps", *mt.NORMALIZED]
+    return losses.join(pooled, "model").unpivot(["model"], names, "metric", "value")
 
 
 def _field(name: str):
