@@ -25,10 +25,11 @@ def stacked(values: pd.Series) -> np.ndarray:
 
 
 def keyed_ridge(windows: DataFrame, key: str, features: str = "context", target: str = "target", n_features: int = CONTEXT,
-                n_targets: int = HORIZON, ridge: float = 1.0) -> DataFrame:
+                n_targets: int = HORIZON, ridge: float = 1.0, relative: float = 0.0) -> DataFrame:
     """``(key, weights)``: the ridge solution of each key's windows, as the rows of a ``(1 + features, targets)`` matrix.
 
-    The first row is the bias, which is not penalised. A task sums what it has of a key into one matrix before anything
+    The first row is the bias, which is not penalised. The penalty of the others is ``ridge`` plus ``relative`` times the mean
+    sum of squares of a feature, so that it can follow a building's size and history. A task sums what it has of a key into one matrix before anything
     moves. The matrices of a key then pass one by one, so neither a key with many windows nor many keys fill
     memory. Windows without a key are left out.
     """
@@ -55,9 +56,10 @@ def keyed_ridge(windows: DataFrame, key: str, features: str = "context", target:
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = lambda rows: sum(np.frombuffer(m).reshape(d, d + n_targets) for m in rows["gram"])
-        penalty = np.diag([0.0] + [ridge] * n_features)
         for value, m in total(key_runs(batches, key), parts):
-            yield pd.DataFrame({key: [value], "weights": [np.linalg.solve(m[:, :d] + penalty, m[:, d:]).ravel()]})
+            penalty = np.full(d, ridge + relative * np.trace(m[1:, 1:d]) / n_features)
+            penalty[0] = 0
+            yield pd.DataFrame({key: [value], "weights": [np.linalg.solve(m[:, :d] + np.diag(penalty), m[:, d:]).ravel()]})
 
     grams = windows.where(F.col(key).isNotNull()).select(key, features, target).mapInPandas(fold, f"{key} {kind}, gram binary")
     return grams.repartition(key).sortWithinPartitions(key).mapInPandas(solve, f"{key} {kind}, weights array<double>")

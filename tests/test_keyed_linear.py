@@ -32,7 +32,7 @@ def test_weights_and_forecasts_equal_numpy_per_key(spark, windows, key):
     df, rows = windows
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
     try:
-        weights = keyed_ridge(df, key, n_features=5, n_targets=2, ridge=0.5)
+        weights = keyed_ridge(df, key, n_features=5, n_targets=2, ridge=0.5, relative=0.1)
         solved = {r[0]: np.reshape(r["weights"], (6, 2)) for r in weights.collect()}
         found = {(r["building_id"], r["origin_ts"], r["step"]): r["y_hat"] for r in predict_keyed(df, weights, key, horizon=2).collect()}
     finally:
@@ -42,7 +42,8 @@ def test_weights_and_forecasts_equal_numpy_per_key(spark, windows, key):
     for value, w in solved.items():
         own = [r for r in rows if r[at] == value]
         x, y = np.array([[1.0, *r[3]] for r in own]), np.array([r[4] for r in own])
-        want = np.linalg.solve(x.T @ x + 0.5 * np.diag([0, 1, 1, 1, 1, 1]), x.T @ y)
+        penalty = 0.5 + 0.1 * np.mean(np.sum(x[:, 1:] ** 2, axis=0))
+        want = np.linalg.solve(x.T @ x + penalty * np.diag([0, 1, 1, 1, 1, 1]), x.T @ y)
         assert np.allclose(w, want)
         for r, forecast in zip(own, x @ want):
             assert [found[r[0], r[2], 0], found[r[0], r[2], 1]] == pytest.approx(forecast.tolist())
