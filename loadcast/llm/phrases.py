@@ -17,7 +17,7 @@ from loadcast.llm.hashing import END, MIX, WordHashes, mixed
 
 MAX_WORDS = 4
 #: Text handled at once by a task, in bytes; a longer text is handled alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 6 << 20
 BATCH_ROWS = 100_000
 #: The phrases known to be frequent are marked in a map of 2 ** MAP_BITS bits, whatever their number.
 MAP_BITS = 27
@@ -29,24 +29,26 @@ COUNTS = "lang string, phrase string, n long"
 
 
 class Chunk:
-    """The words of several texts in a row, with the hash of every phrase of up to ``MAX_WORDS`` words.
+    """The words of several texts in a row, joined by single spaces, with the hash of every phrase of up to ``MAX_WORDS`` words.
 
     A phrase's hash depends on the language, so that languages are counted apart. ``whole[k - 1]`` tells where a
     phrase of k words lies within one piece of a text.
     """
 
     def __init__(self, texts: list[bytes | None], langs: list[str], hashes: WordHashes):
-        self.words: list[bytes] = []
+        tokens: list[bytes] = []
         sizes = []
         for text in texts:
             found = (text or b"").translate(TEXT_BYTES).replace(END, b" " + END + b" ").split()
-            self.words += found
-            self.words.append(END)
+            tokens += found
+            tokens.append(END)
             sizes.append(len(found) + 1)
         self.names = sorted(set(langs))
         code = {lang: i for i, lang in enumerate(self.names)}
         self.lang = np.repeat([code[lang] for lang in langs], sizes) if langs else np.zeros(0, int)
-        words = hashes.of(self.words)
+        words = hashes.of(tokens)
+        self.text = b" ".join(tokens)
+        self.start = np.cumsum(np.fromiter(map(len, [b"", *tokens]), np.int64, len(tokens) + 1) + 1) - 1
         seeds = hashes.of([lang.encode() for lang in self.names])
         inside = words != np.uint64(hashes[END])
         self.whole, self.keys = [inside], [mixed(seeds[self.lang] ^ (words * MIX))] if langs else [words]
@@ -64,14 +66,13 @@ class Chunk:
         places = places[order[first]]
         for part in range(0, len(places), BATCH_ROWS):
             at = places[part:part + BATCH_ROWS]
-            phrases = map(b" ".join, zip(*(map(self.words.__getitem__, (at + i).tolist()) for i in range(k))))
-            yield counts_of([self.names[code] for code in self.lang[at].tolist()], list(phrases), n[part:part + BATCH_ROWS])
+            phrases = [self.text[a:b] for a, b in zip(self.start[at].tolist(), (self.start[at + k] - 1).tolist())]
+            yield counts_of(pa.DictionaryArray.from_arrays(self.lang[at], self.names).cast(pa.string()), phrases, n[part:part + BATCH_ROWS])
 
 
-def counts_of(langs: list[str], phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+def counts_of(langs: pa.Array, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
-        ["lang", "phrase", "n"])
+        [langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -147,9 +148,9 @@ def counted_phrases(docs: DataFrame, known: Broadcast, before: Broadcast | None
         for chunk in chunks(batches):
             if before is None:
                 totals = np.bincount(chunk.lang[chunk.whole[0]], minlength=len(chunk.names))
-                yield counts_of(chunk.names, [b""] * len(totals), totals)
+                yield counts_of(pa.array(chunk.names, pa.string()), [b""] * len(totals), totals)
                 yield from chunk.counts(chunk.whole[0], 1)
-            chosen = np.zeros(len(chunk.words), bool)
+            chosen = np.zeros(len(chunk.lang), bool)
             for k in range(2, MAX_WORDS + 1):
                 held = marked(chunk.keys[k - 2], marks)
                 if before is not None:
