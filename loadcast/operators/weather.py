@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.operators.joins import checked_broadcast
 from loadcast.operators.series import interpolate_linear
 
 VARIABLES = ("temperature", "humidity", "wind_speed", "wind_direction", "global_horizontal",
@@ -120,13 +121,17 @@ def derive_humidity(weather: DataFrame, station: str = "station_id", ts: str = "
     return filled.withColumn("humidity", relative_humidity(F.col(temperature), F.col(dew_point)))
 
 
-def area_mean_weather(grid: DataFrame, boxes: DataFrame, variables=("temperature",)) -> DataFrame:
-    """Unweighted hourly mean of the grid cells inside each site's latitude/longitude box.
+def area_mean_weather(grid: DataFrame, boxes: DataFrame, variables=("temperature",), tile: float = 1.0) -> DataFrame:
+    """Unweighted hourly mean of the grid cells inside each site's latitude/longitude box, edges included.
 
-    ``boxes`` (site, lat_min, lat_max, lon_min, lon_max) is small and broadcast; the range test is
-    evaluated against it for each cell row, then cells are averaged per site and hour.
+    Cells meet the ``boxes`` (site, lat_min, lat_max, lon_min, lon_max) that reach into their ``tile`` of so many
+    degrees. So each cell is tested against the boxes nearby only, in a plain equi-join.
     """
+    at = lambda c: F.floor(F.col(c) / tile)
+    boxes = boxes.withColumn("_lat", F.explode(F.sequence(at("lat_min"), at("lat_max")))).withColumn(
+        "_lon", F.explode(F.sequence(at("lon_min"), at("lon_max"))))
+    grid = grid.withColumn("_lat", at("latitude")).withColumn("_lon", at("longitude"))
     inside = ((F.col("latitude") >= F.col("lat_min")) & (F.col("latitude") <= F.col("lat_max"))
               & (F.col("longitude") >= F.col("lon_min")) & (F.col("longitude") <= F.col("lon_max")))
-    j = grid.join(F.broadcast(boxes), inside)
+    j = grid.join(checked_broadcast(boxes)[0], ["_lat", "_lon"]).where(inside)
     return j.groupBy("site", "ts").agg(*[F.avg(v).alias(v) for v in variables], F.count(F.lit(1)).alias("cells"))
