@@ -150,7 +150,13 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple
     if plain.text == text:
         return known, known
     added = [(kind, *plain.original(a, b)) for kind, a, b in plain_spans(plain.text)]
-    covered = lambda s: any(k[0] == s[0] and k[1] <= s[1] and s[2] <= k[2] for k in known)
+
+    def covered(span: tuple[int, int, int]) -> bool:
+        """Whether a plain span holds this one: plain spans of a kind never overlap, so only the last to begin before it can."""
+        kind, start, stop = span
+        at = bisect_right(known, (kind, start, len(text))) - 1
+        return at >= 0 and known[at][0] == kind and known[at][2] >= stop
+
     return known, sorted(known + [s for s in added if not covered(s)])
 
 
