@@ -76,6 +76,18 @@ def random_spans(text: str, tokenizer: tiktoken.Encoding, max_ratio: float) -> l
     return spans
 
 
+def beyond(added: list[tuple[int, int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans of ``added`` that no span of ``known`` holds whole. Both are in order of start."""
+    out, at, reach = [], 0, 0
+    for span in added:
+        while at < len(known) and known[at][0] <= span[0]:
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach < span[2]:
+            out.append(span)
+    return out
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{stop}" for start, kind, stop in spans)
 
@@ -83,7 +95,7 @@ def written(spans: list[tuple[int, int, int]]) -> str:
 def find_secrets(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, max_ratio: float = 2.2) -> DataFrame:
     """``(doc_id, known, spans)`` per row of ``docs (doc_id, text)``.
 
-    ``known`` holds what patterns find, ``spans`` also the random strings, as kind:start:stop in order of
+    ``known`` holds what patterns find, ``spans`` also the random strings that reach beyond these, as kind:start:stop in order of
     start (code points, end exclusive). A null or empty text has none; repeated rows give repeated results.
     ``vocabulary`` is a tiktoken rank file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
     The Spark driver reads it and broadcasts its 1 MB, so executors need no copy.
@@ -98,8 +110,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, vocabulary: str | None =
         out = []
         for text in texts:
             known = known_spans(text or "")
-            inside = lambda s: any(k[0] < s[2] and s[0] < k[2] for k in known)
-            added = [s for s in random_spans(text or "", tokenizer, max_ratio) if not inside(s)]
+            added = beyond(random_spans(text or "", tokenizer, max_ratio), known)
             out.append((written(known), written(sorted(known + added))))
         return pd.DataFrame(out, columns=["known", "spans"])
 
