@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,24 @@ COUNTS = "lang string, phrase string, n long"
 
 
 class Chunk:
-    """The words of several texts in a row, joined by single spaces, with the hash of every phrase of up to ``MAX_WORDS`` words.
+    """The words of several texts in a row, with the hash of every phrase of up to ``MAX_WORDS`` words.
 
     A phrase's hash depends on the language, so that languages are counted apart. ``whole[k - 1]`` tells where a
     phrase of k words lies within one piece of a text.
     """
 
     def __init__(self, texts: list[bytes | None], langs: list[str], hashes: WordHashes):
-        tokens: list[bytes] = []
+        self.tokens: list[bytes] = []
         sizes = []
         for text in texts:
             found = (text or b"").translate(TEXT_BYTES).replace(END, b" " + END + b" ").split()
-            tokens += found
-            tokens.append(END)
+            self.tokens += found
+            self.tokens.append(END)
             sizes.append(len(found) + 1)
         self.names = sorted(set(langs))
         code = {lang: i for i, lang in enumerate(self.names)}
         self.lang = np.repeat([code[lang] for lang in langs], sizes) if langs else np.zeros(0, int)
-        words = hashes.of(tokens)
-        self.text = b" ".join(tokens)
-        self.start = np.cumsum(np.fromiter(map(len, [b"", *tokens]), np.int64, len(tokens) + 1) + 1) - 1
+        words = hashes.of(self.tokens)
         seeds = hashes.of([lang.encode() for lang in self.names])
         inside = words != np.uint64(hashes[END])
         self.whole, self.keys = [inside], [mixed(seeds[self.lang] ^ (words * MIX))] if langs else [words]
@@ -56,6 +55,12 @@ class Chunk:
             self.whole.append(self.whole[-1][:-1] & inside[k:])
             self.keys.append(mixed(self.keys[-1][:-1] + words[k:]))
 
+    @cached_property
+    def text(self) -> tuple[bytes, np.ndarray]:
+        """All words joined by single spaces, and where each begins. The words themselves are then given up."""
+        tokens, self.tokens = self.tokens, []
+        return b" ".join(tokens), np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1)])
+
     def counts(self, chosen: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
         """``(lang, phrase, n)`` of the phrases of k words that start at the ``chosen`` places."""
         places = np.flatnonzero(chosen)
@@ -66,7 +71,8 @@ class Chunk:
         places = places[order[first]]
         for part in range(0, len(places), BATCH_ROWS):
             at = places[part:part + BATCH_ROWS]
-            phrases = [self.text[a:b] for a, b in zip(self.start[at].tolist(), (self.start[at + k] - 1).tolist())]
+            text, start = self.text
+            phrases = [text[a:b] for a, b in zip(start[at].tolist(), (start[at + k] - 1).tolist())]
             yield counts_of(pa.DictionaryArray.from_arrays(self.lang[at], self.names).cast(pa.string()), phrases, n[part:part + BATCH_ROWS])
 
 
