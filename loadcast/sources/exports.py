@@ -17,6 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.operators.joins import checked_broadcast
+
+#: Files whose headers are sent to every executor; each can name some hundred meters. The headers of more files are shuffled.
+MAX_HEADERS = 20_000
+
 STAMP = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?"
 HALFHOUR = rf"^\s*([^,]+?)\s*,\s*{STAMP}\s*,\s*(Null|[-+]?\d*\.?\d+(?:[eE][-+]?\d+)?)\s*$"
 MINUTE = r"^(\d{1,2})/(\d{1,2})/(\d{4});(\d{2}):(\d{2}):(\d{2});\s*(\?|[-+]?\d*\.?\d+)\s*(;.*)?$"
@@ -72,7 +77,7 @@ def _wide(lines: DataFrame) -> DataFrame:
     data = lines.filter(F.col("line").rlike(WIDE) & (F.col("line_no") > 1))
     data = data.select("file_name", "line_no", _stamp(F.regexp_extract("line", WIDE, 1)).alias("ts"),
                        F.slice(F.split("line", ";"), 2, F.size(F.split("line", ";"))).alias("_vals"))
-    j = data.join(F.broadcast(header), "file_name")
+    j = data.join(checked_broadcast(header, MAX_HEADERS)[0], "file_name")
     x = j.select("file_name", "line_no", "ts", "_names", F.posexplode("_vals").alias("_i", "_v"))
     v = F.trim(F.regexp_replace("_v", ",", "."))
     return x.select("file_name", "line_no", F.get("_names", F.col("_i")).alias("meter"), "ts",
