@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from loadcast.session import checkpoint_root
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored in the shared checkpoint folder, so later steps neither recompute nor lose it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def text_key() -> Column:
     """64-bit hash of the text; with the id it names a row even where ids are null or repeated."""
     return F.xxhash64("text")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed
+from loadcast.llm.common import packed
+from loadcast.session import checkpointed
 
 #: Bits per dimension; the curve has 2 ** (3 * BITS) cells.
 BITS = 5

@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, text_key
+from loadcast.llm.common import packed, text_key
 from loadcast.operators.joins import checked_broadcast, matched
+from loadcast.session import checkpointed
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed
+from loadcast.llm.common import packed
 from loadcast.operators.joins import checked_broadcast, matched
+from loadcast.session import checkpointed
 
 #: A Poisson number with a larger mean is drawn as a sum of numbers with at most this mean each, because exp(-mean) must not vanish.
 PART_MEAN = 64.0

@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, text_key
+from loadcast.llm.common import packed, text_key
 from loadcast.operators.joins import matched
+from loadcast.session import checkpointed
 
 #: Where a unit ends: at a line break and before a capitalised word, so that a passage pasted into the middle of a sentence is cut out too.
 BREAK = re.compile(r"\n\s*|[ ]+(?=[A-ZÀ-ÖØ-Þ])")

@@ -10,9 +10,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import checkpointed, packed, text_key
+from loadcast.llm.common import packed, text_key
 from loadcast.llm.components import connected_components
 from loadcast.operators.joins import matched
+from loadcast.session import checkpointed
 
 SEED = 42
 LOW_BITS = np.uint64(0x0101010101010101)
