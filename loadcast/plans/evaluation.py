@@ -226,7 +226,8 @@ def validation_evaluation(spark: SparkSession, root: str, max_windows: int = 500
 
     Held-out windows are those of buildings in withheld areas. The persistence ensemble is run on them. Its
     Gaussian loss is taken on standardized load (as during training), and metrics and CRPS in kWh. Token
-    models are judged by the logits of as many of their stored forecasts, whose targets no model learns from. Only they have a perplexity.
+    models are judged by the logits of as many of their stored forecasts, in any area: whether such a model has learnt from these
+    buildings is not known here. Only token models have a perplexity.
     """
     from loadcast.plans import corpus as cp
 
