@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,7 +161,8 @@ def scoring(words: Discounts, pairs: Discounts):
     Gives a row for each text, what each history sets aside and which probability its known successors have in the
     lower order (from the n-grams that fall to this chunk), and the histories whose backoff weight a text still needs.
     """
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(rows: pa.Table) -> pa.Table:
+        chunk, answers = rows.filter(pc.is_valid(rows["words"])), rows.filter(pc.is_null(rows["words"]))
         row = row_of(chunk, 0)
         grams = Grams(row)
         parts = sorted((row_of(answers, i) for i in range(answers.num_rows)), key=lambda answer: answer["part"])
@@ -219,8 +221,8 @@ def score_texts(docs: DataFrame, training: str = "true") -> DataFrame:
     sums = answers.where("seen is not null").select(F.posexplode("seen")).groupBy("pos").agg(F.sum("col")).collect()
     seen = [n for _, n in sorted(map(tuple, sums))] or [0] * 2 * (LAST_COUNT + 3)
     words, pairs = Discounts(seen[:len(seen) // 2]), Discounts(seen[len(seen) // 2:])
-    scored = stored(chunks.groupBy("chunk").cogroup(answers.where("chunk is not null").groupBy("chunk")).applyInArrow(
-        scoring(words, pairs), SCORED), "scored")
+    met = chunks.unionByName(answers.where("chunk is not null").drop("seen"), allowMissingColumns=True)
+    scored = stored(met.groupBy("chunk").applyInArrow(scoring(words, pairs), SCORED), "scored")
     weights = scored.where("kind = 'history'").groupBy("word").agg(
         F.log10(F.sum("freed") / F.max("times") / (1 - F.sum("lower"))).alias("weight"))
     backoff = scored.where("kind = 'backoff'").select("chunk", "place", "word", "times").join(weights, "word").groupBy(
