@@ -6,6 +6,7 @@ and DuckDB compute identically; the same seed always selects the same rows.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +27,13 @@ def seeded_uniform(seed: int, col: Column | str) -> Column:
 def seeded_hash_sql(seed: int, expr: str) -> str:
     """DuckDB text of the same hash of the SQL expression ``expr``."""
     return f"(('0x' || substr(md5('{seed}:' || CAST({expr} AS VARCHAR)), 1, 15))::BIGINT)"
+
+
+def xxh64_int(seeds: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """XXH64 of 32-bit integers, each with its own 64-bit seed; ``xxhash64(..., value)`` continues ``xxhash64(...)`` this way."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    h = (seeds.astype(np.uint64) + p5 + np.uint64(4)) ^ (value.astype(np.uint64) * p1)
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * p2 + p3
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadcast.functions.hashing import xxh64_int
 from loadcast.functions.special import erf, gaussian_crps_sql
 from loadcast.operators import features as ft
 from loadcast.operators import forecast as fc
@@ -295,3 +296,21 @@ def test_gaussian_head_softplus(spark):
     df = spark.createDataFrame([(1.0, 0.0), (2.0, 50.0), (3.0, -5.0)], "mu double, raw_sigma double")
     got = [r["sigma"] for r in fc.decode_gaussian(df).collect()]
     assert got == pytest.approx([math.log(2.0), 50.0, math.log1p(math.exp(-5.0))])
+
+
+def test_token_draws_follow_the_softmax_and_keep_rows_without_a_distribution(spark):
+    rows = [("tok", 1, T0, 0, None, None, [0.0, 1.0, 2.0]), ("tok", 1, T0, 1, None, None, None), ("gauss", 1, T0, 2, 1.0, None, None)]
+    df = spark.createDataFrame(rows, "model string, building_id long, origin_ts timestamp_ntz, step int, mu double, "
+                                     "sigma double, logits array<double>")
+    got = fc.sample_draws(df, 6000, [5.0, 6.0, 7.0], temperature=2.0, seed=3)
+    shares = {tuple(r[:2]): r[2] / 6000 for r in got.groupBy("step", "value").count().collect()}
+    weights = np.exp([0.0, 0.5, 1.0])
+    for value, share in zip((5.0, 6.0, 7.0), weights / weights.sum()):
+        assert shares[0, value] == pytest.approx(share, abs=0.03)
+    assert shares[1, None] == shares[2, None] == 1.0
+
+
+def test_draws_come_from_the_hash_of_key_and_draw(spark):
+    rows = spark.range(50).select(F.xxhash64(F.lit(7), "id").alias("seed"), F.col("id").cast("int").alias("n"),
+                                  F.xxhash64(F.lit(7), "id", F.col("id").cast("int")).alias("both")).toPandas()
+    assert (xxh64_int(rows["seed"].to_numpy().view(np.uint64), rows["n"].to_numpy()).view(np.int64) == rows["both"]).all()
