@@ -314,3 +314,10 @@ def test_draws_come_from_the_hash_of_key_and_draw(spark):
     rows = spark.range(50).select(F.xxhash64(F.lit(7), "id").alias("seed"), F.col("id").cast("int").alias("n"),
                                   F.xxhash64(F.lit(7), "id", F.col("id").cast("int")).alias("both")).toPandas()
     assert (xxh64_int(rows["seed"].to_numpy().view(np.uint64), rows["n"].to_numpy()).view(np.int64) == rows["both"]).all()
+
+
+def test_trend_of_contexts_with_gaps_and_of_different_length(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0, 6.0]), (2, None), (3, [4.0, None, 1.0, 1.0, 1.0])], "id int, context array<double>")
+    got = {r["id"]: r for r in wn.decompose(df, kernel=3).collect()}
+    assert got[1]["trend"] == pytest.approx([4 / 3, 3.0, 14 / 3]) and got[1]["seasonal"] == pytest.approx([-1 / 3, -1.0, 4 / 3])
+    assert got[2]["trend"] is None and got[3]["trend"] == [None, None, None, 1.0, 1.0]
