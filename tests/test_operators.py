@@ -321,3 +321,9 @@ def test_trend_of_contexts_with_gaps_and_of_different_length(spark):
     got = {r["id"]: r for r in wn.decompose(df, kernel=3).collect()}
     assert got[1]["trend"] == pytest.approx([4 / 3, 3.0, 14 / 3]) and got[1]["seasonal"] == pytest.approx([-1 / 3, -1.0, 4 / 3])
     assert got[2]["trend"] is None and got[3]["trend"] == [None, None, None, 1.0, 1.0]
+
+
+def test_readings_are_spread_by_their_number(spark):
+    rows = spark.range(1000).select(F.col("id").alias("building_id"), F.lit(2018).alias("year"))
+    spread = rd.by_building_year(rows, 1000, per_task=20)
+    assert spread.rdd.getNumPartitions() == 50 and spread.count() == 1000
