@@ -7,8 +7,10 @@ numbers that come to the driver and are applied back as literals.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,31 @@ def boxcox(u: Column, lam: float) -> Column:
 
 
 def _boxcox_scores(values: DataFrame, lams) -> list[float]:
-    """Profile log-likelihood ``(lam - 1) sum ln u - n/2 ln var(b(u))`` for each lambda, one pass."""
-    u = F.col("u")
-    aggs = [F.sum(F.log(u)).alias("sl"), F.count(F.lit(1)).alias("n")]
-    aggs += [F.var_pop(boxcox(u, lam)).alias(f"v{i}") for i, lam in enumerate(lams)]
-    r = values.agg(*aggs).first()
-    n, sl = r["n"], r["sl"]
-    out = []
-    for i, lam in enumerate(lams):
-        v = r[f"v{i}"]
-        out.append(-math.inf if not v or v <= 0 else (lam - 1) * sl - n / 2.0 * math.log(v))
-    return out
+    """Profile log-likelihood ``(lam - 1) sum ln u - n/2 ln var(b(u))`` for each lambda, one pass.
+
+    The logarithm of a value is taken once for all lambdas. A task returns counts, means and squared deviations only.
+    """
+    def merged(parts):
+        n, logs, mean, dev = 0, 0.0, np.zeros(len(lams)), np.zeros(len(lams))
+        for m, more_logs, more_mean, more_dev in parts:
+            apart = np.asarray(more_mean) - mean
+            mean = mean + apart * (m / (n + m))
+            dev = dev + np.asarray(more_dev) + apart ** 2 * (n * m / (n + m))
+            n, logs = n + m, logs + more_logs
+        return n, logs, mean, dev
+
+    def part(batch: pa.RecordBatch):
+        x = np.log(batch.column("u").to_numpy(zero_copy_only=False))
+        found = [x if lam == 0 else (np.exp(lam * x) - 1.0) / lam for lam in lams]
+        return len(x), float(x.sum()), [b.mean() for b in found], [((b - b.mean()) ** 2).sum() for b in found]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, logs, mean, dev = merged(part(batch) for batch in batches if batch.num_rows)
+        if n:
+            yield pa.RecordBatch.from_pylist([{"n": n, "logs": logs, "mean": mean.tolist(), "dev": dev.tolist()}])
+
+    n, sl, _, dev = merged(values.mapInArrow(fold, "n long, logs double, mean array<double>, dev array<double>").collect())
+    return [-math.inf if not v or v <= 0 else (lam - 1) * sl - n / 2.0 * math.log(v / n) for lam, v in zip(lams, dev)]
 
 
 def boxcox_fit(df: DataFrame, value: str, tol: float = 1e-4, lo: float = -3.0, hi: float = 3.0,

@@ -327,3 +327,12 @@ def test_readings_are_spread_by_their_number(spark):
     rows = spark.range(1000).select(F.col("id").alias("building_id"), F.lit(2018).alias("year"))
     spread = rd.by_building_year(rows, 1000, per_task=20)
     assert spread.rdd.getNumPartitions() == 50 and spread.count() == 1000
+
+
+def test_boxcox_scores_equal_the_direct_formula(spark):
+    u = np.exp(np.random.default_rng(1).normal(size=3000))
+    lams = [-1.0, 0.0, 0.5]
+    b = [np.log(u) if lam == 0 else (u ** lam - 1) / lam for lam in lams]
+    expected = [(lam - 1) * np.log(u).sum() - len(u) / 2 * np.log(x.var()) for lam, x in zip(lams, b)]
+    df = spark.createDataFrame([(float(x),) for x in u], "u double").repartition(5)
+    assert sc._boxcox_scores(df, lams) == pytest.approx(expected)
