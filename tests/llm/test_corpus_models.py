@@ -7,7 +7,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.llm import impact_search, jobs, katz, phrases
 
@@ -136,3 +138,18 @@ def test_jobs_return_their_columns(spark, small_root):
     assert scores.columns == ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     sums = scores.where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
     assert sums["sum(score)"] > sums["sum(base_score)"]
+
+
+def test_chunks_of_texts_are_read_one_at_a_time(spark, monkeypatch):
+    kept, stored = {}, katz.stored
+
+    def keep(df, name, *args, **options):
+        kept[name] = stored(df, name, *args, **options)
+        return kept[name]
+
+    monkeypatch.setattr(katz, "stored", keep)
+    # made-up texts of a chunk's size, with few words
+    docs = spark.range(3).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x" * 1000 + " "), 8500).alias("text"))
+    assert {r["n_tokens"] for r in katz.score_texts(docs).collect()} == {8501}
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in kept["chunks"].inputFiles()]
+    assert [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups) if m.num_rows] == [1, 1, 1]
