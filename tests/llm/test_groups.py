@@ -104,6 +104,22 @@ def test_lines_with_a_changed_letter_or_doubled_spaces_are_similar(spark):
     assert len(truth) == 200 and found <= truth and len(found) >= 0.98 * len(truth)
 
 
+def test_lines_are_compared_only_if_their_sketches_agree(spark):
+    """Unlike lines may share a band by chance; comparing them would only cost space and time."""
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    lines = [text(300) for _ in range(60)]
+    pairs = [(2 * i, line) for i, line in enumerate(lines)] + [(2 * i + 1, line[:150] + "#" + line[151:]) for i, line in enumerate(lines)]
+    keys = fuzzy_lines.band_keys(fuzzy_lines.signatures(spark.createDataFrame(pairs + [(-1, "=" * 5000)], "line_id long, line string")))
+    by_line = defaultdict(list)
+    for r in keys.collect():
+        by_line[r["line_id"]].append(r["sketch"])
+    assert len(by_line) == 121 and {len(s) for s in by_line.values()} == {len(fuzzy_lines.BANDS)}
+    rows = [(a, by_line[a][band], b, by_line[b][band]) for a in range(120) for b in range(a) for band in (0, 5)]
+    kept = fuzzy_lines.ordered_pairs(spark.createDataFrame(rows, "x long, sketch_x long, y long, sketch_y long")).collect()
+    assert {tuple(r) for r in kept} == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_poisson_counts_follow_the_distribution(spark):
     for mean in (0.3, 2.5, 150.0):
         part = mean / math.ceil(mean / mixing.PART_MEAN)
