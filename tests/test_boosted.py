@@ -1,4 +1,4 @@
-"""Boosted trees: the hours they learn from."""
+"""Boosted trees: the hours they learn from, and forecasts that are scored once."""
 
 from __future__ import annotations
 
@@ -8,11 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators import boosted as bt
+from loadcast.operators import windows as wn
 
 T0 = dt.datetime(2018, 1, 1)
 SCHEMA = "building_id long, hour timestamp_ntz, load double"
 
 
+def test_lag_arrays_leave_out_rows_after_missing_values(spark):
+    loads = {1: [float(k) for k in range(9)], 2: [0.0, 1.0, None, 3.0, 4.0, 5.0, 6.0], 3: [7.0], None: [1.0, 2.0, 3.0, 4.0]}
+    rows = [(b, T0 + dt.timedelta(hours=k), v) for b, values in loads.items() for k, v in enumerate(values)]
+    found = wn.lag_arrays(spark.createDataFrame(rows[::-1], SCHEMA).repartition(3), lags=3)
+    assert found.columns == ["building_id", "hour", "load", "lags"]
+    expected = {}
+    for b, values in loads.items():
+        for k, v in enumerate(values):
+            before = values[max(k - 3, 0):k][::-1]
+            expected[b, T0 + dt.timedelta(hours=k)] = (v, before if len(before) == 3 and None not in before else None)
+    assert {(r["building_id"], r["hour"]): (r["load"], r["lags"]) for r in found.collect()} == expected
+
+
 @pytest.fixture(scope="module")
 def series(spark):
     hour = F.timestamp_add("HOUR", F.col("k"), F.lit(T0).cast("timestamp_ntz"))
@@ -26,3 +40,13 @@ def test_tasks_follow_the_number_of_hours(spark, series):
     spread = bt.scaled_series(series, scale, per_task=-(-16_000 // (3 * cores)))
     assert spread.rdd.getNumPartitions() == 3 * cores
     assert spread.count() == 16_000 and abs(spread.agg(F.avg("load")).first()[0] - 1.0) < 1e-9
+
+
+def test_forecasts_are_scored_once(series):
+    scale = series.groupBy("building_id").agg(F.avg("load").alias("scale"))
+    model = bt.fit(bt.training_rows(wn.lag_arrays(bt.scaled_series(series, scale))), trees=2, depth=5)
+    found = bt.forecast(model, wn.sliding_windows(series, keys=("building_id",)).join(scale, "building_id"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan
+    assert found.count() == 40 * 8 * 24
+    assert found.where(F.abs(F.col("y") - F.col("y_hat")) > 0.2 * F.col("y") + F.col("building_id")).isEmpty()
